@@ -72,14 +72,20 @@ def lookup_files(sheet_rows: DataFrame) -> DataFrame:
     return headers(sheet_rows).filter(F.col("source_file") == LOOKUP_FILE)
 
 
-def bind(sheet_rows: DataFrame, files: DataFrame, names: list[str], include_header_row: bool = False) -> DataFrame:
+def bind(sheet_rows: DataFrame, files: DataFrame, names, include_header_row: bool = False) -> DataFrame:
     """Data rows of ``files`` with one string column per header name (blank when absent).
 
+    ``names`` is a list of header names, or a dict of output alias -> header name (needed
+    when names differ only in case, since column names resolve case-insensitively).
     Positions are resolved on the per-file table before the join.
     """
-    positioned = files.select(*FILE_KEY, "header", "header_trim", *[position_of(n).alias(f"_pos_{n}") for n in names])
+    mapping = dict(names) if isinstance(names, dict) else {n: n for n in names}
+    aliases = list(mapping)
+    positioned = files.select(
+        *FILE_KEY, "header", "header_trim", *[position_of(mapping[a]).alias(f"_pos_{i}") for i, a in enumerate(aliases)]
+    )
     rows = sheet_rows if include_header_row else sheet_rows.filter(F.col("row_num") >= 1)
     joined = rows.join(positioned, FILE_KEY, "inner")
     return joined.select(
-        *ROW_KEY, "cells", "header", "header_trim", *[cell_at(F.col(f"_pos_{n}")).alias(n) for n in names]
+        *ROW_KEY, "cells", "header", "header_trim", *[cell_at(F.col(f"_pos_{i}")).alias(a) for i, a in enumerate(aliases)]
     )
