@@ -150,3 +150,18 @@ def cost_per_ton(c: Column, unit, sg: Column) -> Column:
 
 def is_cost_unit(unit) -> Column:
     return F.coalesce(_in(unit_key(unit), COST_ALIASES), F.lit(False))
+
+
+def is_mass_volume_unit(unit) -> Column:
+    """True for the mass and volume aliases convert_quantities converts (not per-hundredweight doses)."""
+    return F.coalesce(_in(unit_key(unit), QUANTITY_ALIASES), F.lit(False))
+
+
+def kg_factor(unit, sg: Column, us: Column, liquid: Column) -> Column:
+    """Kilograms per entered unit of a mass or volume quantity (``quantity_kg`` of one unit)."""
+    return quantity_kg(F.lit(1.0), unit, sg, us, liquid)
+
+
+def dose_factor(unit, sg: Column, cm: Column, c: Column) -> Column:
+    """Kilograms per entered unit of a per-hundredweight dose, given the mix's binder totals."""
+    return dosage_kg(F.lit(1.0), unit, sg, cm, c)
