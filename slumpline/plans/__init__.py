@@ -1,0 +1,6 @@
+"""Jobs bound to stored tables: each function takes (spark, base_dir) and returns a DataFrame.
+
+``base_dir`` is a folder holding one Parquet table per name (``<name>.parquet``).
+The functions read only the tables they need; column pruning and filters reach
+the Parquet scans.
+"""
