@@ -92,8 +92,11 @@ def batch_plants(catalog_plants: DataFrame) -> DataFrame:
 
 
 def site_by_name(catalog_plants: DataFrame) -> DataFrame:
-    """(tenant, _name_key) -> site (plant or yard) id; the lowest id wins for a repeated name."""
-    return plants(catalog_plants).groupBy("tenant", "_name_key").agg(
+    """(tenant, _plant_key) -> site (plant or yard) id; the lowest id wins for a repeated name.
+
+    ``_plant_key`` is the site's name key, matching the staged plant-name key.
+    """
+    return plants(catalog_plants).groupBy("tenant", F.col("_name_key").alias("_plant_key")).agg(
         F.min("plant_id").alias("site_id"),
         F.min_by("yard_id", F.col("plant_id")).alias("site_yard_id"),
         F.min_by("kind", F.col("plant_id")).alias("site_kind"),

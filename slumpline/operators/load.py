@@ -20,6 +20,7 @@ from slumpline.operators import common as C
 from slumpline.operators.materials import catalog_at_sites
 from slumpline.operators.mixes import catalog_mix_keys
 from slumpline.operators.types import types_with_family
+from slumpline.session import cut_lineage
 
 FAMILY_LETTERS = {1: "A", 2: "C", 3: "H", 4: "M", 5: "W"}
 MIX_LETTER = "B"
@@ -665,8 +666,8 @@ def load_materials(
     Moisture encodes the liquid flag: percent / 100 for a liquid admixture with a moisture of
     at least 0.01 %, 1e-8 for another liquid, else 0.
     """
-    placed = place_materials(materials, catalog_plants, catalog_materials, tenant_settings, types)
-    coded = assign_material_codes(placed, catalog_materials, as_of)
+    placed = cut_lineage(place_materials(materials, catalog_plants, catalog_materials, tenant_settings, types))
+    coded = cut_lineage(assign_material_codes(placed, catalog_materials, as_of))
     tw = types.groupBy(key("name").alias("_type_key")).agg(F.min("type_id").alias("type_id"))
     st = materials.select(
         "seq", "trade_name", "material_date", "specific_gravity", "is_liquid_admix", "moisture_pct", "cost", "cost_unit_name",
@@ -700,11 +701,11 @@ def load_mixes(
     recipes in kilograms, specs, ratio limits, classes, attachments and report texts;
     sack contents are computed where none was given.
     """
-    decisions = select_loadable_mixes(lines, catalog_plants, catalog_materials, catalog_mixes)
+    decisions = cut_lineage(select_loadable_mixes(lines, catalog_plants, catalog_materials, catalog_mixes))
     accepted = decisions.filter("accepted").select(*C.MIX_KEY)
     keyed = C.with_mix_key(lines)
-    ok_lines = keyed.join(accepted, C.MIX_KEY, "left_semi").drop("_pk", "_mk")
-    mixes = upsert_mix_headers(ok_lines, catalog_mixes, catalog_plants, tenant_settings, as_of)
+    ok_lines = cut_lineage(keyed.join(accepted, C.MIX_KEY, "left_semi").drop("_pk", "_mk"))
+    mixes = cut_lineage(upsert_mix_headers(ok_lines, catalog_mixes, catalog_plants, tenant_settings, as_of))
     designs = catalog_mix_keys(mixes, catalog_plants).select(*C.MIX_KEY, "mix_id")
     rows = staged_recipe_rows(ok_lines, catalog_materials, catalog_plants, tenant_settings).join(designs, C.MIX_KEY)
     loaded = rows.select(F.col("mix_id").alias("entity_id"), F.lit("mix").alias("entity_type"), "material_id", "quantity_kg")
@@ -712,6 +713,7 @@ def load_mixes(
     recipes = catalog_recipes.join(replaced, ["entity_id", "entity_type"], "left_anti").select(
         "entity_id", "entity_type", "material_id", "quantity_kg"
     ).unionByName(loaded)
+    recipes = cut_lineage(recipes)
     sacks = compute_sack_content(mixes, recipes, catalog_materials)
     mixes = mixes.join(sacks.withColumnRenamed("sack_content", "_sack"), "mix_id", "left").withColumn(
         "sack_content", F.coalesce(F.col("sack_content"), F.col("_sack"))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from slumpline.functions.text import blank, clean, key, key_or_null
 from slumpline.operators import common as C
 from slumpline.operators.types import types_with_family
+from slumpline.session import cut_lineage
 
 ADMIX = "admixture & fiber"
 SG_VALID = 0.4
@@ -483,8 +484,8 @@ def clean_staged_materials(
     against each other and the catalog, then fit name lengths.
     """
     trimmed = normalize_text(materials)
-    enriched = enrich_from_catalog(trimmed, catalog_materials, catalog_plants, types)
-    master = apply_family_defaults(build_material_master(enriched))
-    pushed = propagate_master(enriched, master)
-    named = resolve_trade_names(pushed, catalog_materials, catalog_plants).drop("changed")
+    enriched = cut_lineage(enrich_from_catalog(trimmed, catalog_materials, catalog_plants, types))
+    master = cut_lineage(apply_family_defaults(build_material_master(enriched)))
+    pushed = cut_lineage(propagate_master(enriched, master))
+    named = cut_lineage(resolve_trade_names(pushed, catalog_materials, catalog_plants).drop("changed"))
     return fit_name_lengths(named)

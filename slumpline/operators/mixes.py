@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from slumpline.functions.text import PLAIN_NUMBER, blank, clean, key, key_or_null, truthy
 from slumpline.operators import common as C
+from slumpline.session import cut_lineage
 
 # Header columns of a mix line: everything from mix_code to attachment_file_names except plant_code.
 HEADER_COLUMNS = (
@@ -377,10 +378,10 @@ def clean_mix_lines(lines: DataFrame, materials: DataFrame, tenant_settings: Dat
     dispatch labels, keep the first line per mix and item, then remap category
     names to item codes.
     """
-    filled = fill_down_headers(lines).drop("filled")
+    filled = cut_lineage(fill_down_headers(lines).drop("filled"))
     step = null_sentinels(filled)
     step = infer_strength(step, tenant_settings)
     step = derive_ranges(step, tenant_settings)
     step = dispatch_slump_label(step)
-    step = dedupe_recipe_lines(step)
+    step = cut_lineage(dedupe_recipe_lines(step))
     return apply_remaps(step, materials, catalog_plants)
