@@ -300,6 +300,47 @@ def update_material_costs(materials: DataFrame, catalog_materials: DataFrame, ca
     return best.select("material_id", F.col("_c.cost").alias("old_cost"), F.col("_c.new_cost").alias("new_cost"))
 
 
+SG_CHANGE_MIN = 0.1
+COST_CHANGE_MIN = 0.001
+
+
+def find_impacted_recipes(
+    materials: DataFrame, catalog_materials: DataFrame, catalog_plants: DataFrame, catalog_recipes: DataFrame,
+    catalog_mixes: DataFrame,
+) -> DataFrame:
+    """(entity_id, entity_type, sg_changed, cost_changed): recipes using a material this load revalues.
+
+    A catalog material changes gravity when it is an aggregate, cement or mineral and its
+    lowest-seq staged match brings a gravity of at least 0.1 that differs at 6 decimals;
+    it changes cost when the staged cost is at least 0.001 and its per-ton value differs
+    at 6 decimals.  Recipes join the (small) changed set on material id, and the flags
+    are ORed per mix or batch with a partial aggregation, so a hot entity costs one row
+    per task before the shuffle.
+    """
+    m = staged_catalog_matches(materials, catalog_materials, catalog_plants)
+    first = m.groupBy("material_id").agg(
+        F.min_by(F.struct("family_id", "sg", "cost", "staged_sg", "staged_cost", "staged_cost_unit"), F.col("seq")).alias("_m")
+    ).select("material_id", "_m.*")
+    new_cost = U.cost_per_ton(F.col("staged_cost"), F.col("staged_cost_unit"), F.col("staged_sg"))
+    sg_changed = (
+        F.col("family_id").isin(1, 2, 4) & (F.col("staged_sg") >= SG_CHANGE_MIN)
+        & ~F.round("staged_sg", 6).eqNullSafe(F.round("sg", 6))
+    )
+    cost_changed = (
+        (F.col("staged_cost") >= COST_CHANGE_MIN) & new_cost.isNotNull()
+        & ~F.round(new_cost, 6).eqNullSafe(F.round("cost", 6))
+    )
+    changed = first.select(
+        "material_id", F.coalesce(sg_changed, F.lit(False)).alias("sg_changed"),
+        F.coalesce(cost_changed, F.lit(False)).alias("cost_changed"),
+    ).filter(F.col("sg_changed") | F.col("cost_changed"))
+    entities = catalog_mixes.select(F.col("mix_id").alias("entity_id"))
+    used = catalog_recipes.join(changed, "material_id").join(entities, "entity_id", "left_semi")
+    return used.groupBy("entity_id", "entity_type").agg(
+        F.bool_or("sg_changed").alias("sg_changed"), F.bool_or("cost_changed").alias("cost_changed")
+    )
+
+
 def update_material_properties(materials: DataFrame, catalog_materials: DataFrame, catalog_plants: DataFrame, types: DataFrame) -> DataFrame:
     """Catalog materials with names, type, manufacturer, panel code and SG updated from staging where supplied.
 

@@ -54,6 +54,12 @@ def update_material_costs(spark: SparkSession, base_dir: str) -> DataFrame:
     return LD.update_material_costs(t.staged_materials, t.catalog_materials, t.catalog_plants)
 
 
+def find_impacted_recipes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog mixes and batches whose recipe uses a material whose gravity or cost the load changes."""
+    t = Tables(spark, base_dir)
+    return LD.find_impacted_recipes(t.staged_materials, t.catalog_materials, t.catalog_plants, t.catalog_recipes, t.catalog_mixes)
+
+
 def update_material_properties(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return LD.update_material_properties(t.staged_materials, t.catalog_materials, t.catalog_plants, t.material_types)
