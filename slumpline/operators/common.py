@@ -54,6 +54,20 @@ def with_mix_key(lines: DataFrame) -> DataFrame:
 MIX_KEY = ["tenant", "_pk", "_mk"]
 
 
+def join_keys_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` where null matches null, as the grouping that built ``right`` treats it.
+
+    Spark plans ``<=>`` keys as an ordinary equi-join (hash or sort-merge), so this
+    costs no more than a plain key join.  The right side's copies of the keys are dropped.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)], *[c for c in right.columns if c not in keys])
+    cond = None
+    for i, k in enumerate(keys):
+        term = left[k].eqNullSafe(renamed[f"_r{i}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r{i}" for i in range(len(keys))])
+
+
 def first_seq(df: DataFrame, keys: list[str], where: Column | None = None) -> DataFrame:
     """(keys..., seq) of the lowest-seq row per key (rows failing ``where`` do not compete)."""
     src = df if where is None else df.filter(where)
@@ -76,7 +90,7 @@ def header_values(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Per line, the listed columns of its mix header, renamed ``h_<col>`` (plus the mix key)."""
     keyed = lines if "_mk" in lines.columns else with_mix_key(lines)
     heads = mix_headers(keyed).select(*MIX_KEY, *[F.col(c).alias(f"h_{c}") for c in columns])
-    return keyed.join(heads, MIX_KEY, "left")
+    return join_keys_null_safe(keyed, heads, MIX_KEY, "left")
 
 
 def plants(catalog_plants: DataFrame) -> DataFrame:

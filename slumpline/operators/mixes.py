@@ -258,7 +258,7 @@ def dedupe_flags(lines: DataFrame) -> DataFrame:
         F.min("seq").alias("_first"),
         F.min(F.when(F.col("quantity") == 0, F.col("seq"))).alias("_first_zero"),
     )
-    j = keyed.join(firsts, group, "left")
+    j = C.join_keys_null_safe(keyed, firsts, group, "left")
     kept_all = F.col("_ik").isNull() | (F.col("seq") == F.col("_first"))
     zero = F.coalesce(F.col("quantity") == 0, F.lit(False))
     kept_zero = F.col("_ik").isNull() | ~zero | (F.col("seq") == F.col("_first_zero"))
