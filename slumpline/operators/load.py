@@ -422,7 +422,7 @@ def convert_dosages(lines: DataFrame, catalog_materials: DataFrame, catalog_plan
         F.sum(F.when(F.col("_family").isin(2, 4), F.col("quantity_kg"))).alias("_cm"),
         F.sum(F.when(F.col("_family") == 2, F.col("quantity_kg"))).alias("_c"),
     )
-    j = q.join(totals, C.MIX_KEY, "left")
+    j = C.join_keys_null_safe(q, totals, C.MIX_KEY, "left")
     dose = U.dosage_kg(F.col("quantity"), F.col("quantity_unit_name"), F.col("_sg"), F.coalesce("_cm", F.lit(0.0)), F.coalesce("_c", F.lit(0.0)))
     return j.withColumn("dose_kg", dose).withColumn("is_dose", U.is_dosage_unit(F.col("quantity_unit_name")))
 
@@ -450,7 +450,7 @@ def select_loadable_mixes(
         F.bool_or((F.col("_family") == 3) & oz_cwt_c).alias("_oz_c"),
     )
     existing = catalog_mix_keys(catalog_mixes, catalog_plants).select(*C.MIX_KEY).withColumn("_exists", F.lit(True))
-    m = per_mix.join(repeated, C.MIX_KEY, "left").join(existing, C.MIX_KEY, "left")
+    m = C.join_keys_null_safe(per_mix, repeated, C.MIX_KEY, "left").join(existing, C.MIX_KEY, "left")
     reason = (
         F.when(F.col("_plant_ok") == 0, F.lit("plant_unknown"))
         .when(F.col("_mk").isNull() | (F.col("_mk") == ""), F.lit("code_blank"))

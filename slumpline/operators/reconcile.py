@@ -110,7 +110,7 @@ def reconcile_quantities(
         F.min("seq").alias("_first"),
     ).select(*C.MIX_KEY, "material_id", "staged_quantity", "_first", F.col("_u._unit").alias("_unit"), F.col("_u._sg").alias("_sg"),
              F.col("_u.is_us").alias("is_us"), F.col("_u._liquid").alias("_liquid"))
-    per = per.join(totals, C.MIX_KEY, "left").withColumn("_factor", _unit_factor())
+    per = C.join_keys_null_safe(per, totals, C.MIX_KEY, "left").withColumn("_factor", _unit_factor())
     per = per.filter(F.col("_factor").isNotNull() & (F.col("_factor") != 0))
     mixes = catalog_mix_keys(catalog_mixes, catalog_plants).select(*C.MIX_KEY, "mix_id")
     rec = catalog_recipes.filter(F.col("entity_type") == "mix").groupBy(F.col("entity_id").alias("mix_id"), "material_id").agg(
