@@ -293,7 +293,7 @@ def find_duplicate_ingredients(lines: DataFrame) -> DataFrame:
         F.min_by(clean("material_item_code"), F.col("seq")).alias("item_code"),
     ).filter(F.col("lines") > 1)
     heads = C.mix_headers(C.with_mix_key(lines)).select(*C.MIX_KEY, "plant_code", "mix_code")
-    return per.join(heads, C.MIX_KEY).select("tenant", "plant_code", "mix_code", "item_code", "lines", "quantity_spread")
+    return C.join_keys_null_safe(per, heads, C.MIX_KEY, "inner").select("tenant", "plant_code", "mix_code", "item_code", "lines", "quantity_spread")
 
 
 def profile_units(lines: DataFrame) -> DataFrame:
