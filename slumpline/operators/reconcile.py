@@ -43,7 +43,7 @@ def reconcile_materials(materials: DataFrame, catalog_materials: DataFrame, cata
     staged = firsts.join(site, ["tenant", "_plant_key"], "left")
     names = types.select(F.col("type_id").alias("_tid"), F.col("name").alias("_type_name"))
     cat = catalog_materials.withColumn("_code_key", key("item_code")).join(
-        F.broadcast(names), F.col("type_id") == F.col("_tid"), "left"
+        C.bounded_broadcast(names, C.TYPE_TREE_BROADCAST_ROWS), F.col("type_id") == F.col("_tid"), "left"
     )
     fields = F.struct("material_id", "_type_name", "sg", "cost", "manufacturer", "panel_code")
     by_site = cat.groupBy("tenant", "plant_id", "_code_key").agg(F.min_by(fields, F.col("material_id")).alias("_c"))
@@ -232,8 +232,8 @@ def flatten_materials(catalog_materials: DataFrame, catalog_plants: DataFrame, t
     typ = names.select(F.col("type_id").alias("_tid"), F.col("name").alias("material_type"))
     j = (
         catalog_materials.join(pl, F.col("plant_id") == F.col("_pid"), "left")
-        .join(F.broadcast(fam), F.col("family_id") == F.col("_fid"), "left")
-        .join(F.broadcast(typ), F.col("type_id") == F.col("_tid"), "left")
+        .join(C.bounded_broadcast(fam, C.TYPE_TREE_BROADCAST_ROWS), F.col("family_id") == F.col("_fid"), "left")
+        .join(C.bounded_broadcast(typ, C.TYPE_TREE_BROADCAST_ROWS), F.col("type_id") == F.col("_tid"), "left")
     )
     return j.select(
         "material_id", "tenant", "plant_name", "item_code", "trade_name", "family", "material_type", "sg", "cost",
@@ -313,7 +313,7 @@ def profile_gravity(catalog_materials: DataFrame, types: DataFrame) -> DataFrame
     )
     closure = type_closure(types).select("type_id", F.col("ancestor_id"))
     mats = catalog_materials.select("tenant", "type_id", "sg")
-    up = mats.join(F.broadcast(closure), "type_id", "left").withColumn("_anc", F.coalesce(F.col("ancestor_id"), F.col("type_id")))
+    up = mats.join(C.bounded_broadcast(closure, C.TYPE_TREE_BROADCAST_ROWS), "type_id", "left").withColumn("_anc", F.coalesce(F.col("ancestor_id"), F.col("type_id")))
     sub = up.groupBy("tenant", F.col("_anc").alias("type_id")).agg(F.avg("sg").alias("subtree_mean_sg"))
     return direct.join(sub, ["tenant", "type_id"], "left").select(
         "tenant", "type_id", F.col("materials").cast("long"), F.col("distinct_sg").cast("long"), "subtree_mean_sg"
