@@ -414,8 +414,8 @@ def parse_air_ranges(sheet_rows: DataFrame) -> DataFrame:
     lo = F.regexp_extract(text, rf"^({num})-({num})$", 1).try_cast("double")
     hi = F.regexp_extract(text, rf"^({num})-({num})$", 2).try_cast("double")
     single = F.when(text.rlike(rf"^{num}$"), text.try_cast("double"))
-    air_min = F.when(is_range, lo).otherwise(F.greatest(F.lit(0.0), single - 1.5))
-    air_max = F.when(is_range, hi).otherwise(F.least(F.lit(100.0), single + 1.5))
+    air_min = F.when(is_range, lo).when(single.isNotNull(), F.greatest(F.lit(0.0), single - 1.5))
+    air_max = F.when(is_range, hi).when(single.isNotNull(), F.least(F.lit(100.0), single + 1.5))
     design = F.when(is_range, (lo + hi) / 2).otherwise(single)
     return rows.select(
         *S.ROW_KEY,
