@@ -16,10 +16,11 @@ Conventions:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slumpline.functions.text import blank, clean, key, key_or_null
+from slumpline.session import cut_lineage
 
 ALL_PLANTS = "all"
 
@@ -176,3 +177,30 @@ def nkey(c) -> Column:
 
 def round6(c: Column) -> Column:
     return F.round(c, 6)
+
+
+def dense_row_numbers(df: DataFrame, order: list, name: str = "row_number") -> DataFrame:
+    """``df`` with a 1-based dense number in ``order``, computed without a single-partition window."""
+    low_bits = (1 << 33) - 1
+    sorted_rows = cut_lineage(df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id()))
+    with_part = sorted_rows.withColumn("_part", F.shiftright(F.col("_mono"), 33)).withColumn("_idx", F.col("_mono").bitwiseAND(F.lit(low_bits)))
+    counts = with_part.groupBy("_part").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return with_part.join(F.broadcast(offsets), "_part").withColumn(
+        name, (F.col("_offset") + F.col("_idx") + 1).cast("long")
+    ).drop("_mono", "_part", "_idx", "_offset")
+
+
+def dense_row_numbers_per(df: DataFrame, group, order: list, name: str = "row_number") -> DataFrame:
+    """Dense 1-based numbers in ``order`` restarting per ``group`` (the global number minus the group's first).
+
+    The per-group minimum is a partial aggregate and the join back is on the group
+    key (null-safe), so a group holding a large share of the rows is numbered by
+    many tasks, not one.
+    """
+    groups = [group] if isinstance(group, str) else list(group)
+    numbered = dense_row_numbers(df, [*groups, *order], "_global")
+    firsts = numbered.groupBy(*groups).agg(F.min("_global").alias("_first"))
+    joined = join_keys_null_safe(numbered, firsts, groups, "inner")
+    return joined.withColumn(name, F.col("_global") - F.col("_first") + 1).drop("_global", "_first")

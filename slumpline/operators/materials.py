@@ -275,20 +275,19 @@ def fit_name_lengths(materials: DataFrame) -> DataFrame:
     )
     group = ["tenant", "_plant_key", "_prefix_key"]
     sizes = keyed.filter(F.col("_prefix_key").isNotNull()).groupBy(*group).agg(F.count("*").alias("_n"))
-    clashing = keyed.join(sizes.filter(F.col("_n") > 1), group, "left_semi")
-    numbered = clashing.select(
-        "seq", F.row_number().over(Window.partitionBy(*group).orderBy("seq")).alias("_rank")
-    )
+    clashing = C.join_keys_null_safe(keyed.select("seq", *group), sizes.filter(F.col("_n") > 1), group, "left_semi")
+    # Numbering inside a clash group is distributed: a name shared by many rows is not one task.
+    numbered = C.dense_row_numbers_per(clashing, group, ["seq"], "_rank").select("seq", "_rank")
     with_rank = keyed.join(numbered, "seq", "left")
+    rank_text = F.when(F.col("_rank") < 100, F.lpad(F.col("_rank").cast("string"), 2, "0")).otherwise(F.col("_rank").cast("string"))
     new_name = F.when(
-        F.col("_rank").isNotNull(),
-        F.concat(F.substring("trade_name", 1, CLASH_PREFIX), F.lit("_"), F.lpad(F.col("_rank").cast("string"), 2, "0")),
+        F.col("_rank").isNotNull(), F.concat(F.substring("trade_name", 1, CLASH_PREFIX), F.lit("_"), rank_text),
     ).otherwise(F.col("trade_name"))
     codes = with_rank.withColumn("_code_key", key_or_null(F.col("item_code")))
     first_code = codes.filter(F.col("_code_key").isNotNull()).groupBy("tenant", "_plant_key", "_code_key").agg(
         F.min("seq").alias("_first")
     )
-    out = codes.join(first_code, ["tenant", "_plant_key", "_code_key"], "left")
+    out = C.join_keys_null_safe(codes, first_code, ["tenant", "_plant_key", "_code_key"], "left")
     item = F.when(F.col("_first").isNotNull() & (F.col("seq") != F.col("_first")), F.lit(None).cast("string")).otherwise(
         F.col("item_code")
     )

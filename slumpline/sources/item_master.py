@@ -25,11 +25,11 @@ the offsets.  No window runs over a whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slumpline.session import cut_lineage
+from slumpline.operators.common import dense_row_numbers, dense_row_numbers_per
 from slumpline.sources.flat_xml import landing_text
 
 KEY_ORDER = {
@@ -51,26 +51,6 @@ def clean_text_columns(df: DataFrame) -> DataFrame:
     ])
 
 
-def dense_row_numbers(df: DataFrame, order: list[str], name: str = "row_number") -> DataFrame:
-    """``df`` with a 1-based dense number in ``order``, computed without a single-partition window."""
-    low_bits = (1 << 33) - 1
-    sorted_rows = cut_lineage(df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id()))
-    with_part = sorted_rows.withColumn("_part", F.shiftright(F.col("_mono"), 33)).withColumn("_idx", F.col("_mono").bitwiseAND(F.lit(low_bits)))
-    counts = with_part.groupBy("_part").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return with_part.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + F.col("_idx") + 1).cast("long")
-    ).drop("_mono", "_part", "_idx", "_offset")
-
-
-def dense_row_numbers_per(df: DataFrame, group: str, order: list[str], name: str = "row_number") -> DataFrame:
-    """Dense 1-based numbers in ``order`` restarting per ``group`` (the global number minus the group's first)."""
-    numbered = dense_row_numbers(df, [group, *order], "_global")
-    firsts = numbered.groupBy(group).agg(F.min("_global").alias("_first"))
-    return numbered.join(firsts, group).withColumn(name, F.col("_global") - F.col("_first") + 1).drop("_global", "_first")
-
-
 def extract_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven landing tables: cleaned text, ``table_name`` and ``row_number`` in key order per tenant."""
     out = {}
