@@ -47,6 +47,9 @@ SI_PRICE_UNITS = ("metres", "m^3", "m3")
 SACK_KG = 94 * U.LB
 MPA_PER_PSI = 0.006894757
 MM_PER_INCH = 25.4
+# The same factors as exact decimal text, for printed report values.
+MPA_PER_PSI_TEXT = "0.006894757"
+MM_PER_INCH_TEXT = "25.4"
 
 
 def _yymmdd(as_of: dt.date) -> str:
@@ -552,7 +555,13 @@ def link_attachments(lines: DataFrame, existing_orders: DataFrame | None = None)
     )
 
 
+def _exact(c: Column) -> Column:
+    """A measured value as an exact decimal with 6 places (so printing is free of binary noise)."""
+    return c.cast("decimal(20,6)")
+
+
 def _fixed(c: Column, places: int) -> Column:
+    """A decimal or double printed with exactly ``places`` decimals, rounded half away from zero."""
     return c.cast(f"decimal(38,{places})").cast("string")
 
 
@@ -560,7 +569,8 @@ def mix_report_fields(lines: DataFrame, tenant_settings: DataFrame) -> DataFrame
     """Report texts per mix header: 28-day strength in MPa, air and slump ranges."""
     heads = C.with_settings(C.mix_headers(lines), tenant_settings)
     us = F.coalesce(F.col("is_us"), F.lit(True))
-    mpa = F.when(us, F.col("strength") * F.lit(MPA_PER_PSI)).otherwise(F.col("strength"))
+    # Decimal arithmetic: psi (6 places) times the exact factor has 15 places and prints without noise.
+    mpa = F.when(us, _exact(F.col("strength")) * F.lit(MPA_PER_PSI_TEXT).cast("decimal(10,9)")).otherwise(_exact(F.col("strength")))
     strength_text = F.when((F.col("strength_age") == 28) & F.col("strength").isNotNull(), _fixed(mpa, 15))
 
     def range_text(lo: Column, hi: Column) -> Column:
@@ -568,11 +578,11 @@ def mix_report_fields(lines: DataFrame, tenant_settings: DataFrame) -> DataFrame
             lo.isNotNull(), _fixed(lo, 2)
         ).when(hi.isNotNull(), _fixed(hi, 2))
 
-    factor = F.when(us, F.lit(MM_PER_INCH)).otherwise(F.lit(1.0))
+    factor = F.when(us, F.lit(MM_PER_INCH_TEXT).cast("decimal(4,1)")).otherwise(F.lit("1").cast("decimal(4,1)"))
     return heads.select(
         "tenant", "plant_code", "mix_code", strength_text.alias("strength_text"),
-        range_text(F.col("min_air_content"), F.col("max_air_content")).alias("air_text"),
-        range_text(F.col("min_slump") * factor, F.col("max_slump") * factor).alias("slump_text"),
+        range_text(_exact(F.col("min_air_content")), _exact(F.col("max_air_content"))).alias("air_text"),
+        range_text(_exact(F.col("min_slump")) * factor, _exact(F.col("max_slump")) * factor).alias("slump_text"),
     )
 
 
