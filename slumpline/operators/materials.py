@@ -61,7 +61,7 @@ def normalize_text(df: DataFrame, strict: bool = False, skip: tuple[str, ...] =
     return df.select(*cols)
 
 
-def text_changes(table_name: str, df: DataFrame, strict: bool = False, skip: tuple[str, ...] = ("tenant",)) -> DataFrame:
+def text_changes(table_name: str, df: DataFrame, strict: bool = False, skip: tuple[str, ...] = ()) -> DataFrame:
     """(table_name, seq, column_name, value) for every string value that cleaning changes."""
     names = [n for n in string_columns(df) if n not in skip]
     items = [
