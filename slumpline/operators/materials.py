@@ -128,10 +128,11 @@ def used_pairs(lines: DataFrame) -> DataFrame:
     keyed = lines.filter(~blank(F.col("material_item_code"))).select(
         "tenant", "seq", key("plant_code").alias("_plant_key"), key("material_item_code").alias("_code_key"),
         clean("plant_code").alias("_plant"), clean("material_item_code").alias("_code"),
+        F.col("plant_code").alias("_plant_raw"), F.col("material_item_code").alias("_code_raw"),
         "material_item_description",
     )
     return keyed.groupBy("tenant", "_plant_key", "_code_key").agg(
-        F.min_by(F.struct("_plant", "_code", "material_item_description"), F.col("seq")).alias("_first"),
+        F.min_by(F.struct("_plant", "_code", "_plant_raw", "_code_raw", "material_item_description"), F.col("seq")).alias("_first"),
         F.count("*").alias("_lines"),
     ).select("tenant", "_plant_key", "_code_key", "_first.*", "_lines")
 
@@ -148,18 +149,18 @@ def backfill_materials(materials: DataFrame, lines: DataFrame) -> DataFrame:
         "family_material_type_name", "material_type_name", "specific_gravity", "is_liquid_admix", "material_date",
         "item_category_name",
         F.when(fam == ADMIX, F.col("moisture_pct")).alias("moisture_pct"),
-        F.when(fam != "aggregate", F.col("cost")).alias("cost"),
-        F.when(fam != "aggregate", F.col("cost_unit_name")).alias("cost_unit_name"),
+        F.when(~fam.eqNullSafe(F.lit("aggregate")), F.col("cost")).alias("cost"),
+        F.when(~fam.eqNullSafe(F.lit("aggregate")), F.col("cost_unit_name")).alias("cost_unit_name"),
         F.when(fam.isin(ADMIX, "cement", "mineral"), F.col("manufacturer_name")).alias("manufacturer_name"),
     )
     out = missing.join(d, ["tenant", "_code_key"], "inner")
     trade = F.coalesce(
         F.when(~blank(F.col("_donor_name")), F.col("_donor_name")),
         F.when(~blank(F.col("material_item_description")), F.col("material_item_description")),
-        F.col("_code"),
+        F.col("_code_raw"),
     )
     return out.select(
-        "tenant", F.col("_plant").alias("plant_name"), F.col("_code").alias("item_code"), "donor_seq",
+        "tenant", F.col("_plant_raw").alias("plant_name"), F.col("_code_raw").alias("item_code"), "donor_seq",
         trade.alias("trade_name"), "family_material_type_name", "material_type_name", "specific_gravity", "cost",
         "cost_unit_name", "moisture_pct", "manufacturer_name", "is_liquid_admix", "material_date", "item_category_name",
     )
