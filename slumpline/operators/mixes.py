@@ -172,7 +172,8 @@ def infer_strength(lines: DataFrame, tenant_settings: DataFrame, clear_low: bool
     if clear_low:
         low = strength < 49.0
         strength = F.when(~F.coalesce(low, F.lit(False)), strength)
-    out = j.withColumn("strength", strength).withColumn("strength_age", age)
+    # Both from the incoming values: the age rule tests the strength before it is filled.
+    out = j.withColumns({"strength": strength, "strength_age": age})
     out = out.withColumn(
         "strength_age",
         F.when(F.col("strength").isNull(), F.lit(None).cast("double"))
