@@ -35,7 +35,7 @@ LANDED_SCHEMA = T.StructType([
 def _landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landing table, or an empty one before the first record lands."""
     try:
-        return spark.read.schema(LANDED_SCHEMA).parquet(landing_dir)
+        return spark.read.schema(LANDED_SCHEMA).parquet(landing_dir).select(*LANDED_SCHEMA.fieldNames())
     except AnalysisException:
         return spark.createDataFrame([], LANDED_SCHEMA)
 
@@ -59,7 +59,8 @@ def start_landing(
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = new_landings(batch.select(*KEY, "record_id"), _landed(spark, landing_dir))
-        rows.write.mode("append").parquet(landing_dir)
+        # Partitioned by tenant, so the anti-join against landed keys can prune to the batch's tenants.
+        rows.write.mode("append").partitionBy("tenant").parquet(landing_dir)
 
     writer = records.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(land)
     if available_now:
