@@ -40,7 +40,7 @@ selected AS (
 settings AS (SELECT tenant, coalesce(use_yards, false) AS use_yards FROM tenant_settings),
 named_site AS (
     SELECT tenant, lower(trim(name, ' ' || chr(160))) AS pk,
-           arg_min(plant_id, plant_id) AS site_id, arg_min(yard_id, plant_id) AS site_yard
+           arg_min_null(plant_id, plant_id) AS site_id, arg_min_null(yard_id, plant_id) AS site_yard
     FROM catalog_plants GROUP BY ALL
 ),
 rows AS (

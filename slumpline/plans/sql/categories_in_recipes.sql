@@ -8,5 +8,5 @@ rows AS (
     WHERE EXISTS (SELECT 1 FROM used u WHERE u.tenant = s.tenant AND u.k = lower(trim(s.item_code, ' ' || chr(160))))
       AND trim(s.item_category_name, ' ' || chr(160)) <> ''
 )
-SELECT tenant, arg_min(trim(item_category_name, ' ' || chr(160)), seq) AS category, count(DISTINCT ck) AS used_items
+SELECT tenant, arg_min_null(trim(item_category_name, ' ' || chr(160)), seq) AS category, count(DISTINCT ck) AS used_items
 FROM rows GROUP BY tenant, lower(trim(item_category_name, ' ' || chr(160)))

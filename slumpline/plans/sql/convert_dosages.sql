@@ -5,7 +5,7 @@ WITH units AS (
     FROM mix_lines l LEFT JOIN tenant_settings t ON t.tenant = l.tenant
 ),
 plant_of AS (
-    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, min(plant_id) AS plant_id, arg_min(yard_id, plant_id) AS yard_id
+    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, min(plant_id) AS plant_id, arg_min_null(yard_id, plant_id) AS yard_id
     FROM catalog_plants WHERE kind = 'plant' GROUP BY ALL
 ),
 usable AS (

@@ -51,7 +51,7 @@ lk_rows AS (
     WHERE s.source_file = 'MaterialImport-Converted.xlsx' AND s.row_num >= 1 AND p.tp IS NOT NULL AND p.cp IS NOT NULL
 ),
 lookup AS (
-    SELECT tenant, mtype, arg_min(code, row_num) AS code FROM lk_rows WHERE mtype <> '' AND code <> '' GROUP BY ALL
+    SELECT tenant, mtype, arg_min_null(code, row_num) AS code FROM lk_rows WHERE mtype <> '' AND code <> '' GROUP BY ALL
 ),
 heads AS (
     SELECT tenant, source_file, row_num,

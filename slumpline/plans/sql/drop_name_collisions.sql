@@ -1,6 +1,6 @@
 -- Mix codes that are also material names: a constituent code, a staged item code or a catalog trade name.
 WITH codes AS (
-    SELECT tenant, lower(trim(mix_code, ' ' || chr(160))) AS mk, arg_min(mix_code, seq) AS mix_code
+    SELECT tenant, lower(trim(mix_code, ' ' || chr(160))) AS mk, arg_min_null(mix_code, seq) AS mix_code
     FROM mix_lines WHERE trim(mix_code, ' ' || chr(160)) <> '' GROUP BY ALL
 ),
 flags AS (

@@ -5,11 +5,11 @@ WITH lines AS (
     FROM mix_lines l
 ),
 plant_of AS (
-    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, min(plant_id) AS plant_id, arg_min(yard_id, plant_id) AS yard_id
+    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, min(plant_id) AS plant_id, arg_min_null(yard_id, plant_id) AS yard_id
     FROM catalog_plants WHERE kind = 'plant' GROUP BY ALL
 ),
 cat AS (
-    SELECT l.seq, arg_min(c.family_id, c.material_id) AS fam
+    SELECT l.seq, arg_min_null(c.family_id, c.material_id) AS fam
     FROM lines l JOIN plant_of p ON p.tenant = l.tenant AND p.pk = l.pk
     JOIN catalog_materials c ON c.tenant = l.tenant AND lower(trim(c.item_code, ' ' || chr(160))) = l.ik
      AND (c.plant_id = p.plant_id OR c.plant_id = p.yard_id)

@@ -5,10 +5,10 @@ WITH k AS (
     FROM mix_lines
 ),
 heads AS (
-    SELECT tenant, pk, mk, arg_min(seq, seq) AS head FROM k GROUP BY ALL
+    SELECT tenant, pk, mk, arg_min_null(seq, seq) AS head FROM k GROUP BY ALL
 ),
 rep AS (
-    SELECT tenant, pk, mk, ik, arg_min(trim(material_item_code, ' ' || chr(160)), seq) AS item_code, count(*) AS lines,
+    SELECT tenant, pk, mk, ik, arg_min_null(trim(material_item_code, ' ' || chr(160)), seq) AS item_code, count(*) AS lines,
            max(quantity) - min(quantity) AS quantity_spread
     FROM k WHERE coalesce(ik, '') <> ''
     GROUP BY ALL HAVING count(*) > 1

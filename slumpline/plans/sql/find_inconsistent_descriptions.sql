@@ -6,10 +6,10 @@ WITH d AS (
     WHERE trim(mix_code, ' ' || chr(160)) <> '' AND trim(mix_description, ' ' || chr(160)) <> ''
 ),
 firsts AS (
-    SELECT tenant, mk, lower(descr) AS dk, arg_min(descr, seq) AS descr FROM d GROUP BY ALL
+    SELECT tenant, mk, lower(descr) AS dk, arg_min_null(descr, seq) AS descr FROM d GROUP BY ALL
 ),
 codes AS (
-    SELECT tenant, mk, arg_min(code, seq) AS code FROM d GROUP BY ALL
+    SELECT tenant, mk, arg_min_null(code, seq) AS code FROM d GROUP BY ALL
 )
 SELECT f.tenant, c.code AS mix_code, count(*) AS n_descriptions, min(f.descr) AS least, max(f.descr) AS greatest
 FROM firsts f JOIN codes c ON c.tenant = f.tenant AND c.mk = f.mk

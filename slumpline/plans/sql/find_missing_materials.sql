@@ -1,14 +1,14 @@
 -- Plant and item pairs used by recipes that the usable catalog lacks, with whether staging has them.
 WITH pairs AS (
     SELECT tenant, lower(trim(plant_code, ' ' || chr(160))) AS pk, lower(trim(material_item_code, ' ' || chr(160))) AS ik,
-           arg_min(plant_code, seq) AS plant_code, arg_min(trim(material_item_code, ' ' || chr(160)), seq) AS item_code, count(*) AS lines
+           arg_min_null(plant_code, seq) AS plant_code, arg_min_null(trim(material_item_code, ' ' || chr(160)), seq) AS item_code, count(*) AS lines
     FROM mix_lines
     WHERE trim(material_item_code, ' ' || chr(160)) <> ''
     GROUP BY ALL
 ),
 plant_of AS (
-    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, arg_min(plant_id, plant_id) AS plant_id,
-           arg_min(yard_id, plant_id) AS yard_id, arg_min(lower(trim(name, ' ' || chr(160))), plant_id) AS name_key
+    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, arg_min_null(plant_id, plant_id) AS plant_id,
+           arg_min_null(yard_id, plant_id) AS yard_id, arg_min_null(lower(trim(name, ' ' || chr(160))), plant_id) AS name_key
     FROM catalog_plants WHERE kind = 'plant' GROUP BY ALL
 ),
 staged AS (

@@ -8,7 +8,7 @@ WITH heads AS (
 ),
 cat AS (
     SELECT m.tenant, lower(trim(p.code, ' ' || chr(160))) AS pk, lower(trim(m.name, ' ' || chr(160))) AS mk,
-           min(m.mix_id) AS mix_id, arg_min(m.inactive, m.mix_id) AS catalog_inactive
+           min(m.mix_id) AS mix_id, arg_min_null(m.inactive, m.mix_id) AS catalog_inactive
     FROM catalog_mixes m JOIN catalog_plants p ON p.plant_id = m.plant_id
     WHERE m.kind = 'mix'
     GROUP BY ALL

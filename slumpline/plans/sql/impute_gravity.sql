@@ -1,12 +1,12 @@
 -- Specific gravity of each staged material, filled from the catalog at its plant, else from a staged sibling.
 WITH cat AS (
-    SELECT c.tenant, lower(trim(p.name, ' ' || chr(160))) AS pk, lower(trim(c.item_code, ' ' || chr(160))) AS ck, arg_min(c.sg, c.material_id) AS sg
+    SELECT c.tenant, lower(trim(p.name, ' ' || chr(160))) AS pk, lower(trim(c.item_code, ' ' || chr(160))) AS ck, arg_min_null(c.sg, c.material_id) AS sg
     FROM catalog_materials c JOIN catalog_plants p ON p.plant_id = c.plant_id
     WHERE c.sg >= 0.4
     GROUP BY ALL
 ),
 sib AS (
-    SELECT tenant, lower(trim(item_code, ' ' || chr(160))) AS ck, arg_min(specific_gravity, seq) AS sg
+    SELECT tenant, lower(trim(item_code, ' ' || chr(160))) AS ck, arg_min_null(specific_gravity, seq) AS sg
     FROM staged_materials WHERE specific_gravity >= 0.4 AND item_code IS NOT NULL
     GROUP BY ALL
 )

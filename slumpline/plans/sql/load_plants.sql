@@ -1,6 +1,6 @@
 -- Staged plants the catalog lacks, each with a yard when the tenant uses yards, numbered with P- codes (yards first).
 WITH cand AS (
-    SELECT tenant, lower(trim(plant_name, ' ' || chr(160))) AS nk, arg_min(trim(plant_name, ' ' || chr(160)), seq) AS name, min(seq) AS first_seq
+    SELECT tenant, lower(trim(plant_name, ' ' || chr(160))) AS nk, arg_min_null(trim(plant_name, ' ' || chr(160)), seq) AS name, min(seq) AS first_seq
     FROM staged_materials
     WHERE trim(plant_name, ' ' || chr(160)) <> '' AND lower(trim(plant_name, ' ' || chr(160))) <> 'all'
     GROUP BY ALL

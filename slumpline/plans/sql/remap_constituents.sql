@@ -11,7 +11,7 @@ lines AS (
     WHERE trim(l.material_item_code, ' ' || chr(160)) <> ''
 ),
 cand AS (
-    SELECT l.seq, l.material_item_code AS old_code, arg_min(s.item_code, s.seq) AS new_code
+    SELECT l.seq, l.material_item_code AS old_code, arg_min_null(s.item_code, s.seq) AS new_code
     FROM lines l JOIN staged s ON s.tenant = l.tenant AND s.nk = l.nk AND s.catk = l.ik
     WHERE NOT EXISTS (SELECT 1 FROM staged x WHERE x.tenant = l.tenant AND x.nk = l.nk AND x.ck = l.ik)
     GROUP BY l.seq, l.material_item_code

@@ -1,7 +1,7 @@
 -- The recipes table after a load: each accepted mix the catalog already holds gets its staged lines in kilograms.
 WITH accepted AS (
     SELECT DISTINCT tenant, lower(trim(plant_code, ' ' || chr(160))) AS pk, lower(trim(mix_code, ' ' || chr(160))) AS mk FROM (WITH plant_of AS (
-    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, min(plant_id) AS plant_id, arg_min(yard_id, plant_id) AS yard_id
+    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, min(plant_id) AS plant_id, arg_min_null(yard_id, plant_id) AS yard_id
     FROM catalog_plants WHERE kind = 'plant' GROUP BY ALL
 ),
 usable AS (
@@ -86,7 +86,7 @@ qty AS (SELECT * FROM (WITH units AS (
     FROM mix_lines l LEFT JOIN tenant_settings t ON t.tenant = l.tenant
 ),
 plant_of AS (
-    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, min(plant_id) AS plant_id, arg_min(yard_id, plant_id) AS yard_id
+    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, min(plant_id) AS plant_id, arg_min_null(yard_id, plant_id) AS yard_id
     FROM catalog_plants WHERE kind = 'plant' GROUP BY ALL
 ),
 usable AS (
@@ -128,7 +128,7 @@ dose AS (SELECT * FROM (WITH units AS (
     FROM mix_lines l LEFT JOIN tenant_settings t ON t.tenant = l.tenant
 ),
 plant_of AS (
-    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, min(plant_id) AS plant_id, arg_min(yard_id, plant_id) AS yard_id
+    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, min(plant_id) AS plant_id, arg_min_null(yard_id, plant_id) AS yard_id
     FROM catalog_plants WHERE kind = 'plant' GROUP BY ALL
 ),
 usable AS (

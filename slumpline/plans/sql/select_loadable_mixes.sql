@@ -1,6 +1,6 @@
 -- Accept or reject each staged mix as a whole, with the first failed reason.
 WITH plant_of AS (
-    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, min(plant_id) AS plant_id, arg_min(yard_id, plant_id) AS yard_id
+    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS pk, min(plant_id) AS plant_id, arg_min_null(yard_id, plant_id) AS yard_id
     FROM catalog_plants WHERE kind = 'plant' GROUP BY ALL
 ),
 usable AS (

@@ -8,7 +8,7 @@ locs AS (
     SELECT tenant, id, code, description, category_code, uom, unnest(locations) AS loc FROM firsts
 ),
 plant_names AS (
-    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS ck, arg_min(name, plant_id) AS plant_name FROM catalog_plants GROUP BY ALL
+    SELECT tenant, lower(trim(code, ' ' || chr(160))) AS ck, arg_min_null(name, plant_id) AS plant_name FROM catalog_plants GROUP BY ALL
 ),
 rows AS (
     SELECT l.tenant, l.id, l.loc.location_code AS location_code, p.plant_name,

@@ -27,7 +27,7 @@ costed AS (
     FROM firsts
 ),
 site AS (
-    SELECT tenant, lower(trim(name, ' ' || chr(160))) AS pk, arg_min(plant_id, plant_id) AS site_id, arg_min(yard_id, plant_id) AS yard_id
+    SELECT tenant, lower(trim(name, ' ' || chr(160))) AS pk, arg_min_null(plant_id, plant_id) AS site_id, arg_min_null(yard_id, plant_id) AS yard_id
     FROM catalog_plants GROUP BY ALL
 ),
 matches AS (
@@ -42,5 +42,5 @@ changes AS (
       AND NOT (new_cost <= 0.0001 AND coalesce(old_cost > 0.0001, false))
       AND round(new_cost, 6) IS DISTINCT FROM round(old_cost, 6)
 )
-SELECT material_id, arg_min(old_cost, seq) AS old_cost, arg_min(new_cost, seq) AS new_cost
+SELECT material_id, arg_min_null(old_cost, seq) AS old_cost, arg_min_null(new_cost, seq) AS new_cost
 FROM changes GROUP BY material_id
