@@ -15,11 +15,13 @@ from __future__ import annotations
 import io
 import os
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,10 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 PREFERRED_SHEET_WORDS = ("mix", "material", "data")
 ROWS_PER_BATCH = 10_000
 
+# The parsing functions run in Python workers; shipping this module's code with them
+# means workers need not import the package from their own path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROW_SCHEMA = T.StructType([
     T.StructField("tenant", T.StringType()),
     T.StructField("source_file", T.StringType()),
