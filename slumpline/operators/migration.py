@@ -131,7 +131,8 @@ def stage_sources(
     fresh = not_staged(both, mix_lines, ["plant_code", "mix_code"])
     new_lines = append_rows(mix_lines, fresh, ["tenant", "source_file", "row_num", "plant_code", "_line"])
     lines = mix_lines.unionByName(align(new_lines, mix_lines))
-    return cut_lineage(materials), cut_lineage(lines)
+    # Each is a stored-table scan plus rows already checkpointed when numbered: small plans, no further cut.
+    return materials, lines
 
 
 def run_migration(
