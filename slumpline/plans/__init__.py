@@ -16,7 +16,7 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Job name -> SQL text stating its result, for every ``sql/<job>.sql`` file."""
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):
