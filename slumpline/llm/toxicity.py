@@ -55,8 +55,26 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(self.weights[features].sum(dtype=np.float64) + self.bias, -30, 30))))
 
 
+def without_copies(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """One of each set of texts with the same four smallest feature hashes: near copies would pass chance words off as telling."""
+    hashes = np.random.default_rng(1).permutation(1 << FEATURE_BITS)
+    return list({tuple(np.sort(hashes[x])[:4].tolist()): x for x in texts}.values())
+
+
+def telling_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
+    """Which features are so much more frequent in toxic texts that chance doesn't explain it.
+
+    The evidence is the log-likelihood ratio of the feature's count in the toxic texts, against the
+    logarithm of the number of features that had the chance.
+    """
+    size = 1 << FEATURE_BITS
+    in_toxic, in_all = (np.bincount(np.concatenate(x), minlength=size) for x in (toxic, unlabelled))
+    ratio = in_toxic / len(toxic) / (np.maximum(in_all, 1) / len(unlabelled))
+    return in_toxic * np.log(np.maximum(ratio, 1)) > np.log(np.count_nonzero(in_all + in_toxic) + 1)
+
+
 def train(
-    toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, passes: int = 30, batch: int = 512,
+    toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, passes: int = 60, batch: int = 2048,
     rate: float = 0.1, shrink: float = 2e-3, seed: int = 0,
 ) -> Model:
     """Minimises the non-negative positive-unlabelled risk by gradient steps with per-weight rates.
@@ -69,9 +87,9 @@ def train(
     if not toxic or not unlabelled:
         return Model(weights.astype(np.float32), -1.0)
     draw = np.random.default_rng(seed)
-    # A word beginning found in one example only tells nothing about others.
-    often = np.bincount(np.concatenate(toxic), minlength=size) + np.bincount(np.concatenate(unlabelled), minlength=size) > 2
-    toxic, unlabelled = [x[often[x]] for x in toxic], [x[often[x]] for x in unlabelled]
+    toxic, unlabelled = without_copies(toxic), without_copies(unlabelled)
+    telling = telling_features(toxic, unlabelled)
+    toxic, unlabelled = [x[telling[x]] for x in toxic], [x[telling[x]] for x in unlabelled]
     for _ in range(passes):
         order = draw.permutation(len(unlabelled))
         for at in range(0, len(order), batch):
