@@ -55,22 +55,6 @@ def with_mix_key(lines: DataFrame) -> DataFrame:
 MIX_KEY = ["tenant", "_pk", "_mk"]
 
 
-# Row bounds under which a dimension is broadcast: tenant settings (one row per customer)
-# and the material-type tree with its ancestor closure.
-SETTINGS_BROADCAST_ROWS = 100_000
-TYPE_TREE_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, a small job on a small table.
-    Beyond the bound the hint is left off and the optimizer plans a shuffle join
-    (or broadcasts by measured size under adaptive execution).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def join_keys_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` where null matches null, as the grouping that built ``right`` treats it.
 

@@ -220,7 +220,9 @@ def load_plants(materials: DataFrame, catalog_plants: DataFrame, tenant_settings
     sites = yards.unionByName(plants_).join(district, "tenant", "left").join(existing, "tenant", "left")
     rank = F.row_number().over(Window.partitionBy("tenant").orderBy("_order", "_first"))
     n = F.coalesce(F.col("_max"), F.lit(0)) + rank
-    code = F.concat(F.lit(PLANT_CODE_PREFIX), F.lpad(n.cast("string"), PLANT_CODE_DIGITS, "0"))
+    fits = n < 10**PLANT_CODE_DIGITS
+    number = F.when(fits, F.lpad(n.cast("string"), PLANT_CODE_DIGITS, "0")).otherwise(F.raise_error(F.lit("no plant codes left")))
+    code = F.concat(F.lit(PLANT_CODE_PREFIX), number)
     return sites.select("tenant", "name", "kind", code.alias("code"), "district_id", "yard_name")
 
 
@@ -625,6 +627,14 @@ def replace_recipes(
     return kept.select("entity_id", "entity_type", "material_id", "quantity_kg").unionByName(new)
 
 
+def price_per_m3(us) -> Column:
+    """A staged mix header's price per cubic metre; null for a metric price in another unit."""
+    per_yard = key("price_unit_name") == "cu yards"
+    return F.when(us, F.when(per_yard, F.col("price") * CUBIC_YARD_PRICE).otherwise(F.col("price"))).otherwise(
+        F.when(key("price_unit_name").isin(*SI_PRICE_UNITS), F.col("price"))
+    )
+
+
 def upsert_mix_headers(
     lines: DataFrame, catalog_mixes: DataFrame, catalog_plants: DataFrame, tenant_settings: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF, deactivate_new: bool = False, deactivate_existing: bool = False,
@@ -637,15 +647,11 @@ def upsert_mix_headers(
     """
     heads = C.with_settings(C.mix_headers(lines), tenant_settings)
     us = F.coalesce(F.col("is_us"), F.lit(True))
-    per_yard = key("price_unit_name") == "cu yards"
-    price = F.when(us, F.when(per_yard, F.col("price") * CUBIC_YARD_PRICE).otherwise(F.col("price"))).otherwise(
-        F.when(key("price_unit_name").isin(*SI_PRICE_UNITS), F.col("price"))
-    )
     staged = heads.select(
         *C.MIX_KEY, "plant_code", "mix_code",
         F.when(us, F.col("slump") * MM_PER_INCH).otherwise(F.col("slump")).alias("_slump_mm"),
         F.when(us, F.col("maximum_water") / GALLONS_PER_LITRE).otherwise(F.col("maximum_water")).alias("_water_l"),
-        price.alias("_price"), F.col("air_content").alias("_air"), F.col("sack_content").alias("_sack"),
+        price_per_m3(us).alias("_price"), F.col("air_content").alias("_air"), F.col("sack_content").alias("_sack"),
         truthy("mix_inactive").alias("_inactive"),
     )
     cat = catalog_mix_keys(catalog_mixes, catalog_plants).select(*C.MIX_KEY, "mix_id")
@@ -757,7 +763,7 @@ def load_mixes(
     keyed = C.with_mix_key(lines)
     ok_lines = cut_lineage(keyed.join(accepted, C.MIX_KEY, "left_semi").drop("_pk", "_mk"))
     mixes = cut_lineage(upsert_mix_headers(ok_lines, catalog_mixes, catalog_plants, tenant_settings, as_of))
-    designs = catalog_mix_keys(mixes, catalog_plants).select(*C.MIX_KEY, "mix_id")
+    designs = catalog_mix_keys(mixes, catalog_plants).join(accepted, C.MIX_KEY, "left_semi").select(*C.MIX_KEY, "mix_id")
     rows = staged_recipe_rows(ok_lines, catalog_materials, catalog_plants, tenant_settings).join(designs, C.MIX_KEY)
     loaded = rows.select(F.col("mix_id").alias("entity_id"), F.lit("mix").alias("entity_type"), "material_id", "quantity_kg")
     replaced = designs.select(F.col("mix_id").alias("entity_id"), F.lit("mix").alias("entity_type"))

@@ -331,8 +331,8 @@ def catalog_material_rows(catalog_materials: DataFrame, catalog_plants: DataFram
     fam_names = tw.select(F.col("type_id").alias("_fid"), F.col("name").alias("_family_name"))
     typ_names = tw.select(F.col("type_id").alias("_tid"), F.col("name").alias("_type_name"))
     cat = catalog_at_sites(catalog_materials, catalog_plants)
-    cat = cat.join(C.bounded_broadcast(fam_names, C.TYPE_TREE_BROADCAST_ROWS), cat["family_id"] == F.col("_fid"), "left").join(
-        C.bounded_broadcast(typ_names, C.TYPE_TREE_BROADCAST_ROWS), cat["type_id"] == F.col("_tid"), "left"
+    cat = cat.join(fam_names, cat["family_id"] == F.col("_fid"), "left").join(
+        typ_names, cat["type_id"] == F.col("_tid"), "left"
     )
     liquid = F.coalesce(F.col("moisture") > 0, F.lit(False))
     return cat.withColumn("_is_liquid", F.when(liquid, F.lit("Yes")).otherwise(F.lit("No"))).withColumn(

@@ -73,7 +73,7 @@ def sheet_mix_rows(sheet_rows: DataFrame) -> DataFrame:
         "strength", F.col("air").try_cast("double").alias("air_content"), "slump",
         leading_number(F.col("max_water")).alias("maximum_water"), F.col("item_code").alias("material_item_code"),
         family.alias("family_material_type_name"), F.col("item_description").alias("material_item_description"),
-        F.col("quantity").try_cast("double").alias("quantity"), F.col("unit_name").alias("quantity_unit_name"),
+        leading_number(F.col("quantity")).alias("quantity"), F.col("unit_name").alias("quantity_unit_name"),
         F.col("slot").cast("int").alias("sort_number"),
     )
 

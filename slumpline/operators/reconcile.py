@@ -18,6 +18,7 @@ from slumpline.operators.load import (
     GALLONS_PER_LITRE,
     MM_PER_INCH,
     lines_with_materials,
+    price_per_m3,
     upsert_mix_headers,
 )
 from slumpline.operators.materials import catalog_at_sites
@@ -36,14 +37,17 @@ def _differs(a: Column, b: Column) -> Column:
 
 
 def reconcile_materials(materials: DataFrame, catalog_materials: DataFrame, catalog_plants: DataFrame, types: DataFrame) -> DataFrame:
-    """(seq, field, staged_value, catalog_value) for staged materials whose catalog row is missing or differs."""
-    st = C.staged_keys(materials).filter(F.col("_plant_key") != C.ALL_PLANTS)
-    firsts = C.first_rows(st.filter(F.col("_code_key").isNotNull()), ["tenant", "_plant_key", "_code_key"])
+    """(seq, field, staged_value, catalog_value) for staged materials whose catalog row is missing or differs.
+
+    A row without a plant or an item code has no catalog row, so it is missing.
+    """
+    st = C.staged_keys(materials).filter(~F.col("_plant_key").eqNullSafe(F.lit(C.ALL_PLANTS)))
+    firsts = C.first_rows(st, ["tenant", "_plant_key", "_code_key"])
     site = C.site_by_name(catalog_plants)
     staged = firsts.join(site, ["tenant", "_plant_key"], "left")
     names = types.select(F.col("type_id").alias("_tid"), F.col("name").alias("_type_name"))
     cat = catalog_materials.withColumn("_code_key", key("item_code")).join(
-        C.bounded_broadcast(names, C.TYPE_TREE_BROADCAST_ROWS), F.col("type_id") == F.col("_tid"), "left"
+        names, F.col("type_id") == F.col("_tid"), "left"
     )
     fields = F.struct("material_id", "_type_name", "sg", "cost", "manufacturer", "panel_code")
     by_site = cat.groupBy("tenant", "plant_id", "_code_key").agg(F.min_by(fields, F.col("material_id")).alias("_c"))
@@ -96,7 +100,10 @@ def reconcile_quantities(
     lines: DataFrame, catalog_mixes: DataFrame, catalog_recipes: DataFrame, catalog_materials: DataFrame,
     catalog_plants: DataFrame, tenant_settings: DataFrame, show_matches: bool = False,
 ) -> DataFrame:
-    """Staged quantity per (mix, material) against the catalog recipe converted back to the entered unit."""
+    """Staged quantity per (mix, material) against the catalog recipe converted back to the entered unit.
+
+    Lines whose material or unit doesn't resolve are left out before quantities are added up.
+    """
     j = lines_with_materials(lines, catalog_materials, catalog_plants, tenant_settings)
     kg = U.quantity_kg(F.col("quantity"), F.col("quantity_unit_name"), F.col("_sg"), F.col("is_us"), F.col("_liquid"))
     j = j.withColumn("_kg", kg)
@@ -104,14 +111,11 @@ def reconcile_quantities(
         F.sum(F.when(F.col("_family").isin(2, 4), F.col("_kg"))).alias("_cm"),
         F.sum(F.when(F.col("_family") == 2, F.col("_kg"))).alias("_c"),
     )
-    per = j.filter(F.col("material_id").isNotNull()).groupBy(*C.MIX_KEY, "material_id").agg(
-        F.sum("quantity").alias("staged_quantity"),
-        F.min_by(F.struct(F.col("quantity_unit_name").alias("_unit"), "_sg", "is_us", "_liquid", "tenant"), F.col("seq")).alias("_u"),
-        F.min("seq").alias("_first"),
-    ).select(*C.MIX_KEY, "material_id", "staged_quantity", "_first", F.col("_u._unit").alias("_unit"), F.col("_u._sg").alias("_sg"),
-             F.col("_u.is_us").alias("is_us"), F.col("_u._liquid").alias("_liquid"))
-    per = C.join_keys_null_safe(per, totals, C.MIX_KEY, "left").withColumn("_factor", _unit_factor())
-    per = per.filter(F.col("_factor").isNotNull() & (F.col("_factor") != 0))
+    known = j.filter(F.col("material_id").isNotNull()).withColumn("_unit", F.col("quantity_unit_name"))
+    known = C.join_keys_null_safe(known, totals, C.MIX_KEY, "left").withColumn("_factor", _unit_factor())
+    per = known.filter(F.col("_factor").isNotNull() & (F.col("_factor") != 0)).groupBy(*C.MIX_KEY, "material_id").agg(
+        F.sum("quantity").alias("staged_quantity"), F.min_by("_factor", "seq").alias("_factor"), F.min("seq").alias("_first")
+    )
     mixes = catalog_mix_keys(catalog_mixes, catalog_plants).select(*C.MIX_KEY, "mix_id")
     rec = catalog_recipes.filter(F.col("entity_type") == "mix").groupBy(F.col("entity_id").alias("mix_id"), "material_id").agg(
         F.sum("quantity_kg").alias("_cat_kg")
@@ -148,9 +152,10 @@ def reconcile_mix_headers(
         F.when(us, F.col("slump") * MM_PER_INCH).otherwise(F.col("slump")).alias("_slump_mm"),
         F.when(us, F.col("maximum_water") / GALLONS_PER_LITRE).otherwise(F.col("maximum_water")).alias("_water_l"),
         F.col("air_content").alias("_air"), F.col("sack_content").alias("_sack"), truthy("mix_inactive").alias("_inactive"),
+        price_per_m3(us).alias("_price"),
     )
     cat = catalog_mix_keys(catalog_mixes, catalog_plants).select(*C.MIX_KEY, "mix_id").join(
-        catalog_mixes.select("mix_id", "slump_mm", "max_water_l", "air", "sack_content", "inactive"), "mix_id"
+        catalog_mixes.select("mix_id", "slump_mm", "max_water_l", "air", "sack_content", "price", "inactive"), "mix_id"
     )
     j = staged.join(cat, C.MIX_KEY, "left")
     found = F.col("mix_id").isNotNull()
@@ -164,6 +169,7 @@ def reconcile_mix_headers(
         cmp("max_water_l", F.col("_water_l"), F.col("max_water_l")),
         cmp("air", F.col("_air"), F.col("air")),
         cmp("sack_content", F.col("_sack"), F.col("sack_content")),
+        cmp("price", F.col("_price"), F.col("price")),
         F.struct(
             F.lit("inactive").alias("field"), _txt(F.col("_inactive")).alias("staged_value"), _txt(F.col("inactive")).alias("catalog_value"),
             (found & _differs(F.col("_inactive"), F.col("inactive"))).alias("_hit"),
@@ -232,8 +238,8 @@ def flatten_materials(catalog_materials: DataFrame, catalog_plants: DataFrame, t
     typ = names.select(F.col("type_id").alias("_tid"), F.col("name").alias("material_type"))
     j = (
         catalog_materials.join(pl, F.col("plant_id") == F.col("_pid"), "left")
-        .join(C.bounded_broadcast(fam, C.TYPE_TREE_BROADCAST_ROWS), F.col("family_id") == F.col("_fid"), "left")
-        .join(C.bounded_broadcast(typ, C.TYPE_TREE_BROADCAST_ROWS), F.col("type_id") == F.col("_tid"), "left")
+        .join(fam, F.col("family_id") == F.col("_fid"), "left")
+        .join(typ, F.col("type_id") == F.col("_tid"), "left")
     )
     return j.select(
         "material_id", "tenant", "plant_name", "item_code", "trade_name", "family", "material_type", "sg", "cost",
@@ -313,7 +319,7 @@ def profile_gravity(catalog_materials: DataFrame, types: DataFrame) -> DataFrame
     )
     closure = type_closure(types).select("type_id", F.col("ancestor_id"))
     mats = catalog_materials.select("tenant", "type_id", "sg")
-    up = mats.join(C.bounded_broadcast(closure, C.TYPE_TREE_BROADCAST_ROWS), "type_id", "left").withColumn("_anc", F.coalesce(F.col("ancestor_id"), F.col("type_id")))
+    up = mats.join(closure, "type_id", "left").withColumn("_anc", F.coalesce(F.col("ancestor_id"), F.col("type_id")))
     sub = up.groupBy("tenant", F.col("_anc").alias("type_id")).agg(F.avg("sg").alias("subtree_mean_sg"))
     return direct.join(sub, ["tenant", "type_id"], "left").select(
         "tenant", "type_id", F.col("materials").cast("long"), F.col("distinct_sg").cast("long"), "subtree_mean_sg"

@@ -3,8 +3,8 @@ WITH staged AS (
     SELECT * FROM (
         SELECT m.*, lower(trim(m.plant_name, ' ' || chr(160))) AS pk, lower(trim(m.item_code, ' ' || chr(160))) AS ck, lower(trim(m.cost_unit_name, ' ' || chr(160))) AS unit,
                row_number() OVER (PARTITION BY m.tenant, lower(trim(m.plant_name, ' ' || chr(160))), lower(trim(m.item_code, ' ' || chr(160))) ORDER BY m.seq) AS rn
-        FROM staged_materials m WHERE m.item_code IS NOT NULL
-    ) WHERE rn = 1 AND pk <> 'all'
+        FROM staged_materials m
+    ) WHERE rn = 1 AND pk IS DISTINCT FROM 'all'
 ),
 site AS (
     SELECT tenant, lower(trim(name, ' ' || chr(160))) AS pk, min(plant_id) AS site_id, arg_min_null(yard_id, plant_id) AS yard_id FROM catalog_plants GROUP BY ALL

@@ -52,20 +52,20 @@ totals AS (
     SELECT tenant, pk, mk, sum(CASE WHEN family_id IN (2, 4) THEN kg END) AS cm, sum(CASE WHEN family_id = 2 THEN kg END) AS c
     FROM kgs GROUP BY tenant, pk, mk
 ),
-per AS (
-    SELECT tenant, pk, mk, material_id, sum(quantity) AS staged_quantity, min(seq) AS first_seq,
-           arg_min_null(kg_factor, seq) AS kg_factor, arg_min_null(unit, seq) AS unit, arg_min_null(sg, seq) AS sg
-    FROM kgs WHERE material_id IS NOT NULL GROUP BY tenant, pk, mk, material_id
-),
-factored AS (
-    SELECT p.*, coalesce(p.kg_factor,
+line_factors AS (
+    SELECT k.*, coalesce(k.kg_factor,
         CASE
-            WHEN p.unit IN ('cw', 'oz/cwt cm', 'oz/cwt') THEN CASE WHEN round(coalesce(t.cm, 0), 2) > 0 THEN p.sg * 0.0651984837440621 * coalesce(t.cm, 0) / 100 END
-            WHEN p.unit = 'oz/cwt c' THEN CASE WHEN round(coalesce(t.c, 0), 2) > 0 THEN p.sg * 0.0651984837440621 * coalesce(t.c, 0) / 100 END
-            WHEN p.unit IN ('ml/ckg', 'ml/ckg cm', 'ml/100kg', 'ml/100kg cm') THEN CASE WHEN round(coalesce(t.cm, 0), 2) > 0 THEN p.sg * coalesce(t.cm, 0) / 100000 END
-            WHEN p.unit = 'ml/100kg c' THEN CASE WHEN round(coalesce(t.c, 0), 2) > 0 THEN p.sg * 0.00001 * coalesce(t.c, 0) END
+            WHEN k.unit IN ('cw', 'oz/cwt cm', 'oz/cwt') THEN CASE WHEN round(coalesce(t.cm, 0), 2) > 0 THEN k.sg * 0.0651984837440621 * coalesce(t.cm, 0) / 100 END
+            WHEN k.unit = 'oz/cwt c' THEN CASE WHEN round(coalesce(t.c, 0), 2) > 0 THEN k.sg * 0.0651984837440621 * coalesce(t.c, 0) / 100 END
+            WHEN k.unit IN ('ml/ckg', 'ml/ckg cm', 'ml/100kg', 'ml/100kg cm') THEN CASE WHEN round(coalesce(t.cm, 0), 2) > 0 THEN k.sg * coalesce(t.cm, 0) / 100000 END
+            WHEN k.unit = 'ml/100kg c' THEN CASE WHEN round(coalesce(t.c, 0), 2) > 0 THEN k.sg * 0.00001 * coalesce(t.c, 0) END
         END) AS factor
-    FROM per p LEFT JOIN totals t ON t.tenant = p.tenant AND t.pk IS NOT DISTINCT FROM p.pk AND t.mk IS NOT DISTINCT FROM p.mk
+    FROM kgs k LEFT JOIN totals t ON t.tenant = k.tenant AND t.pk IS NOT DISTINCT FROM k.pk AND t.mk IS NOT DISTINCT FROM k.mk
+    WHERE k.material_id IS NOT NULL
+),
+factored AS (
+    SELECT tenant, pk, mk, material_id, sum(quantity) AS staged_quantity, min(seq) AS first_seq, arg_min(factor, seq) AS factor
+    FROM line_factors WHERE factor IS NOT NULL AND factor <> 0 GROUP BY tenant, pk, mk, material_id
 ),
 cat_mix AS (
     SELECT m.tenant, lower(trim(p.code, ' ' || chr(160))) AS pk, lower(trim(m.name, ' ' || chr(160))) AS mk, min(m.mix_id) AS mix_id

@@ -1,10 +1,2 @@
--- Lines kept for a run limited to plants 01 and 02, without water lines, dropping mixes the catalog already holds.
-WITH cat AS (
-    SELECT DISTINCT m.tenant, lower(trim(p.code, ' ' || chr(160))) AS pk, lower(trim(m.name, ' ' || chr(160))) AS mk
-    FROM catalog_mixes m JOIN catalog_plants p ON p.plant_id = m.plant_id WHERE m.kind = 'mix'
-)
-SELECT l.seq
-FROM mix_lines l
-WHERE lower(trim(l.plant_code, ' ' || chr(160))) IN ('01', '02')
-  AND NOT coalesce(lower(trim(l.material_item_code, ' ' || chr(160))) IN ('water'), false)
-  AND NOT EXISTS (SELECT 1 FROM cat c WHERE c.tenant = l.tenant AND c.pk = lower(trim(l.plant_code, ' ' || chr(160))) AND c.mk = lower(trim(l.mix_code, ' ' || chr(160))))
+-- Lines kept for a run that isn't limited: all of them.
+SELECT seq FROM mix_lines

@@ -232,6 +232,6 @@ def recently_batched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scope_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines kept for a run limited to plants 01 and 02, without water, dropping mixes already loaded."""
+    """Lines kept for a run; every line, unless plants, item codes or existing mixes are given to limit it."""
     t = Tables(spark, base_dir)
-    return AD.scope_rows(t.mix_lines, t.catalog_mixes, t.catalog_plants, plants=("01", "02"), exclude_codes=("WATER",), drop_existing=True)
+    return AD.scope_rows(t.mix_lines, t.catalog_mixes, t.catalog_plants)

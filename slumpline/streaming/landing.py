@@ -36,7 +36,9 @@ def _landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landing table, or an empty one before the first record lands."""
     try:
         return spark.read.schema(LANDED_SCHEMA).parquet(landing_dir).select(*LANDED_SCHEMA.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LANDED_SCHEMA)
 
 
