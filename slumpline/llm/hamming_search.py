@@ -4,13 +4,11 @@ Codes are cut into segments, each with an index of its own.  A query looks up it
 flipped, two, and so on.  After radius ``r`` in all ``m`` segments, every code within ``m * (r + 1) - 1`` bits has been seen.  A query ends
 when its k-th best verified distance is inside that, so the result is exact for any data.
 
-Equal codes are searched once and expanded at the end, to at most ``k`` members each.
+Equal codes are searched once, under their smallest id, and expanded at the end, to at most ``k`` members each.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,26 +33,28 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, segments: i
     """
     first = Window.partitionBy("code").orderBy("id")
     members = cut_lineage(codes.withColumn("member", F.row_number().over(first)).where(F.col("member") <= k))
-    distinct = cut_lineage(members.where("member = 1").select("code"))
+    distinct = cut_lineage(members.where("member = 1").select("code", F.col("id").alias("first")))
     total = distinct.count()
     open_ = cut_lineage(queries.select(F.col("code").alias("query")).distinct())
     width = BITS // segments
     low = (1 << width) - 1
     part = lambda code, i: F.shiftrightunsigned(code, i * width).bitwiseAND(F.lit(low))
-    index = distinct.select("code", F.explode(F.array(*[F.struct(F.lit(i).alias("part"), part("code", i).alias("value")) for i in range(segments)])).alias("at"))
-    index = cut_lineage(index.select("code", "at.part", "at.value"))
-    best = Window.partitionBy("query").orderBy("distance", "code")
-    found = open_.select("query", F.lit(None).cast("long").alias("code"), F.lit(BITS + 1).alias("distance")).where("false")
+    index = distinct.select("code", "first", F.explode(F.array(*[F.struct(F.lit(i).alias("part"), part("code", i).alias("value")) for i in range(segments)])).alias("at"))
+    index = cut_lineage(index.select("code", "first", "at.part", "at.value"))
+    # All bit patterns of each segment; a radius takes those with so many bits set.
+    patterns = codes.sparkSession.range(segments << width).select(F.shiftright("id", width).cast("int").alias("part"), F.col("id").bitwiseAND(F.lit(low)).alias("flip"))
+    best = Window.partitionBy("query").orderBy("distance", "first")
+    found = codes.where("false").select(F.col("code").alias("query"), "code", F.col("id").alias("first"), F.lit(0).alias("distance"))
     done = found
     worst = open_.withColumn("most", F.lit(BITS + 1))
     for radius in range(width + 1):
-        flips = F.array(*[F.lit(sum(1 << b for b in some)) for some in itertools.combinations(range(width), radius)]).cast("array<long>")
+        flips = patterns.where(F.bit_count("flip") == radius)
         probes = worst.select("query", "most", F.explode(F.array(*[F.struct(F.lit(i).alias("part"), part("query", i).alias("own")) for i in range(segments)])).alias("at"))
-        probes = probes.select("query", "most", "at.part", "at.own", F.explode(flips).alias("flip")).withColumn("value", F.col("own").bitwiseXOR(F.col("flip")))
+        probes = probes.select("query", "most", "at.part", "at.own").join(flips, "part").withColumn("value", F.col("own").bitwiseXOR(F.col("flip")))
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
-        met = probes.join(index, ["part", "value"]).where(distance <= F.col("most")).select("query", "code", distance.alias("distance")).distinct()
+        met = probes.join(index, ["part", "value"]).where(distance <= F.col("most")).select("query", "code", "first", distance.alias("distance")).distinct()
         merged = found.unionByName(met).distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-        merged = cut_lineage(merged.select("query", "code", "distance"))
+        merged = cut_lineage(merged.select("query", "code", "first", "distance"))
         reached = merged.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("far"))
         state = worst.select("query").join(reached, "query", "left").select(
             "query", F.when(F.col("n") >= min(k, total), F.col("far")).otherwise(BITS + 1).alias("most")
