@@ -74,7 +74,7 @@ def telling_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> n
 
 
 def train(
-    toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, passes: int = 60, batch: int = 2048,
+    toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400, batch: int = 2048,
     rate: float = 0.1, shrink: float = 2e-3, seed: int = 0,
 ) -> Model:
     """Minimises the non-negative positive-unlabelled risk by gradient steps with per-weight rates.
@@ -90,30 +90,28 @@ def train(
     toxic, unlabelled = without_copies(toxic), without_copies(unlabelled)
     telling = telling_features(toxic, unlabelled)
     toxic, unlabelled = [x[telling[x]] for x in toxic], [x[telling[x]] for x in unlabelled]
-    for _ in range(passes):
-        order = draw.permutation(len(unlabelled))
-        for at in range(0, len(order), batch):
-            rows = [unlabelled[i] for i in order[at : at + batch]]
-            n_u, n_p = len(rows), min(len(toxic), batch)
-            rows += [toxic[i] for i in draw.choice(len(toxic), n_p, replace=False)]
-            lengths = np.array([len(r) for r in rows])
-            columns, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), lengths)
-            z = np.clip(np.bincount(owner, weights[columns], len(rows)) + bias, -30, 30)
-            p = 1 / (1 + np.exp(-z))  # also the slope of the loss of calling a text harmless
-            loss = np.log1p(np.exp(z))
-            negative = loss[:n_u].mean() - prior * loss[n_u:].mean()
-            slope = np.concatenate([p[:n_u] / n_u, -prior * p[n_u:] / n_p])
-            if negative >= 0:
-                slope[n_u:] += prior * (p[n_u:] - 1) / n_p
-            else:
-                slope = -slope
-            step, step_bias = np.bincount(columns, slope[owner], size), slope.sum()
-            seen += step**2
-            seen_bias += step_bias**2
-            weights -= rate * step / np.sqrt(seen)
-            bias -= rate * step_bias / np.sqrt(seen_bias)
-            touched = np.abs(weights) > 0
-            weights[touched] = np.sign(weights[touched]) * np.maximum(np.abs(weights[touched]) - shrink * rate, 0)
+    for _ in range(steps):
+        rows = [unlabelled[i] for i in draw.permutation(len(unlabelled))[:batch]]
+        n_u, n_p = len(rows), min(len(toxic), batch)
+        rows += [toxic[i] for i in draw.choice(len(toxic), n_p, replace=False)]
+        lengths = np.array([len(r) for r in rows])
+        columns, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), lengths)
+        z = np.clip(np.bincount(owner, weights[columns], len(rows)) + bias, -30, 30)
+        p = 1 / (1 + np.exp(-z))  # also the slope of the loss of calling a text harmless
+        loss = np.log1p(np.exp(z))
+        negative = loss[:n_u].mean() - prior * loss[n_u:].mean()
+        slope = np.concatenate([p[:n_u] / n_u, -prior * p[n_u:] / n_p])
+        if negative >= 0:
+            slope[n_u:] += prior * (p[n_u:] - 1) / n_p
+        else:
+            slope = -slope
+        step, step_bias = np.bincount(columns, slope[owner], size), slope.sum()
+        seen += step**2
+        seen_bias += step_bias**2
+        weights -= rate * step / np.sqrt(seen)
+        bias -= rate * step_bias / np.sqrt(seen_bias)
+        touched = np.abs(weights) > 0
+        weights[touched] = np.sign(weights[touched]) * np.maximum(np.abs(weights[touched]) - shrink * rate, 0)
     return Model(weights.astype(np.float32), float(bias))
 
 
