@@ -53,33 +53,34 @@ def chunk_ends(text: bytes) -> list[int]:
     return ends
 
 
+def chunk_digests(text: bytes, ends: list[int]) -> np.ndarray:
+    """The 64-bit digest of each chunk."""
+    return np.frombuffer(b"".join([xxhash.xxh3_64_digest(text[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=False)]), "<i8")
+
+
 def repeated_chunks(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, text_key, gone): the numbers of the chunks that an earlier place already has, for texts with any.
+    """(doc_id, gone): the (chunk, digest) pairs that an earlier place already has, for documents with any.
 
-    Places are ordered by document id, then by position.
+    Places are ordered by document id, then by position.  An id may stand for several texts; the digest tells which
+    of them has the chunk.
     """
-    schema = StructType([StructField("doc_id", documents.schema[id_col].dataType), StructField("text_key", LongType()), StructField("digests", ArrayType(LongType()))])
+    schema = StructType([StructField("doc_id", documents.schema[id_col].dataType), StructField("digests", ArrayType(LongType()))])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_64_digest
         for batch in batches:
-            found = []
-            for text in text_bytes(batch.column(2)):
-                ends = chunk_ends(text)
-                found.append(np.frombuffer(b"".join([digest(text[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=False)]), "<i8"))
+            found = [chunk_digests(text, chunk_ends(text)) for text in text_bytes(batch.column(1))]
             at = np.cumsum([0, *map(len, found)]).astype(np.int32)
             digests = pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(found) if found else np.zeros(0, "<i8")))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), digests], schema.fieldNames())
+            yield pa.RecordBatch.from_arrays([batch.column(0), digests], schema.fieldNames())
 
-    rows = map_batches(documents.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")), work, schema)
-    rows = cut_lineage(rows)
+    rows = cut_lineage(map_batches(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), work, schema))
     twice = rows.select(F.explode("digests").alias("digest")).groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
     twice = sized(cut_lineage(twice.select("digest")))
-    places = rows.select("doc_id", "text_key", F.posexplode("digests").alias("chunk", "digest")).join(twice, "digest", "left_semi")
-    at = F.struct("doc_id", "chunk", "text_key")
+    places = rows.select("doc_id", F.posexplode("digests").alias("chunk", "digest")).join(twice, "digest", "left_semi")
+    at = F.struct("doc_id", "chunk")
     firsts = places.groupBy("digest").agg(F.min(at).alias("first"))
     again = places.join(firsts, "digest").where(at != F.col("first"))
-    return again.groupBy("doc_id", "text_key").agg(F.collect_set("chunk").alias("gone"))
+    return again.groupBy("doc_id").agg(F.collect_set(F.struct("chunk", "digest")).alias("gone"))
 
 
 def without_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 128) -> DataFrame:
@@ -88,9 +89,9 @@ def without_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text
     A passage is a run of repeated chunks of at least ``least_bytes``; shorter ones stay.  Null texts come out null.
     Equal rows count as one document.
     """
-    gone = repeated_chunks(documents, id_col, text_col).select(F.col("doc_id").alias("of"), F.col("text_key").alias("key"), "gone")
-    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
-    rows = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("key")), "left").select("doc_id", "text", "gone")
+    gone = repeated_chunks(documents, id_col, text_col).select(F.col("doc_id").alias("of"), "gone")
+    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("of")), "left").select("doc_id", "text", "gone")
     span = ArrayType(ArrayType(IntegerType()))
     schema = StructType([rows.schema["doc_id"], StructField("text", StringType()), StructField("removed_bytes", LongType()), StructField("removed", span)])
 
@@ -99,9 +100,10 @@ def without_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text
             texts, spans = [], []
             for text, chunks in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 runs: list[list[int]] = []
-                if chunks:
-                    ends = [0, *chunk_ends(text)]
-                    for c in sorted(chunks):
+                if chunks and text:
+                    ends = chunk_ends(text)
+                    own, ends = chunk_digests(text, ends), [0, *ends]
+                    for c in sorted(g["chunk"] for g in chunks if g["chunk"] < len(own) and own[g["chunk"]] == g["digest"]):
                         if runs and runs[-1][1] == ends[c]:
                             runs[-1][1] = ends[c + 1]
                         else:

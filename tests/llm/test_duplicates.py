@@ -155,3 +155,11 @@ def test_repeated_passages(spark):
     raw = texts[6].encode()
     left = b"".join(raw[a:b] for a, b in zip([0, *[s[1] for s in out[6].removed]], [*[s[0] for s in out[6].removed], len(raw)], strict=True))
     assert left.decode() == out[6].text
+
+
+def test_one_id_with_two_texts_loses_no_text(spark):
+    shared = words(1, 80)
+    rows = [(1, shared), (2, words(2, 40) + " " + shared), (2, words(3, 200))]
+    out = chunk_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.text for r in out} >= {shared, words(3, 200)}
+    assert sum(r.removed_bytes > 0 for r in out) == 1
