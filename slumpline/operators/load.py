@@ -305,6 +305,42 @@ def update_material_costs(materials: DataFrame, catalog_materials: DataFrame, ca
     return best.select("material_id", F.col("_c.cost").alias("old_cost"), F.col("_c.new_cost").alias("new_cost"))
 
 
+AIR_PERCENT_WHERE_IMPLAUSIBLE = 1.5
+
+
+def recalculate_mix_costs(
+    materials: DataFrame, catalog_materials: DataFrame, catalog_plants: DataFrame, catalog_mixes: DataFrame, catalog_recipes: DataFrame,
+) -> DataFrame:
+    """(mix_id, kind, weight_kg, volume_m3, unit_weight, old_cost, new_cost) per catalog mix or batch with a recipe.
+
+    Costs are per cubic metre, before and after the staged material costs are taken over.  A line
+    without a material or a gravity leaves volume and costs unknown; one without a cost, that cost.
+    """
+    changed = update_material_costs(materials, catalog_materials, catalog_plants).select("material_id", "new_cost")
+    known = catalog_materials.select("material_id", "sg", "cost").join(changed, "material_id", "left").select(
+        "material_id", "sg", "cost", F.coalesce("new_cost", "cost").alias("new_cost")
+    )
+    owners = catalog_mixes.select(F.col("mix_id").alias("entity_id"), F.col("kind").alias("entity_type"), "air")
+    lines = catalog_recipes.filter("quantity_kg > 0").join(owners, ["entity_id", "entity_type"]).join(known, "material_id", "left")
+    good = F.coalesce(F.col("sg") > 0, F.lit(False))
+
+    def total(cost: str) -> Column:
+        paid = F.coalesce(F.col(cost) >= 0, F.lit(False))
+        return F.when(F.bool_and(paid), F.sum(F.when(paid, F.col("quantity_kg") / 1000 * F.col(cost))))
+
+    sums = lines.groupBy("entity_id", "entity_type").agg(
+        F.sum("quantity_kg").alias("weight_kg"), F.first("air").alias("air"),
+        F.when(F.bool_and(good), F.sum(F.when(good, F.col("quantity_kg") / (1000 * F.col("sg"))))).alias("solid"),
+        total("cost").alias("old"), total("new_cost").alias("new"),
+    )
+    air = F.when(F.col("air").between(0, 90), F.col("air")).otherwise(AIR_PERCENT_WHERE_IMPLAUSIBLE)
+    volume = F.col("solid") / (1 - air / 100)
+    return sums.select(
+        F.col("entity_id").alias("mix_id"), F.col("entity_type").alias("kind"), "weight_kg", volume.alias("volume_m3"),
+        (F.col("weight_kg") / volume).alias("unit_weight"), (F.col("old") / volume).alias("old_cost"), (F.col("new") / volume).alias("new_cost"),
+    )
+
+
 SG_CHANGE_MIN = 0.1
 COST_CHANGE_MIN = 0.001
 

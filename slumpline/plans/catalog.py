@@ -54,6 +54,12 @@ def update_material_costs(spark: SparkSession, base_dir: str) -> DataFrame:
     return LD.update_material_costs(t.staged_materials, t.catalog_materials, t.catalog_plants)
 
 
+def recalculate_mix_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight, volume and material cost of every catalog mix and batch, before and after the staged costs are taken over."""
+    t = Tables(spark, base_dir)
+    return LD.recalculate_mix_costs(t.staged_materials, t.catalog_materials, t.catalog_plants, t.catalog_mixes, t.catalog_recipes)
+
+
 def find_impacted_recipes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog mixes and batches whose recipe uses a material whose gravity or cost the load changes."""
     t = Tables(spark, base_dir)

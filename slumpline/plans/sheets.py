@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slumpline.operators import sheets as SH
+from slumpline.sources import csv_exports
 from slumpline.sources.tables import Tables
 
 
@@ -79,3 +80,8 @@ def apply_edits(spark: SparkSession, base_dir: str) -> DataFrame:
 def mix_sheet_problems(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tenants whose mix conversion fails, with the reason."""
     return SH.mix_sheet_problems(Tables(spark, base_dir).sheet_rows)
+
+
+def read_csv_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The data lines of all uploaded CSV files, each with its file's header."""
+    return csv_exports.read_csv_exports(Tables(spark, base_dir).uploaded_files)

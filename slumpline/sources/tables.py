@@ -19,6 +19,7 @@ TABLES = (
     "mix_lines",
     "xml_items",
     "tickets",
+    "uploaded_files",
 )
 
 
