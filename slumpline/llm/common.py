@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,16 @@ def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterat
     return df.mapInArrow(work, schema)
 
 
+def fields(documents: DataFrame, without: str | None = None) -> Column:
+    """All columns of ``documents`` but one as a struct ``row``, so that no name can clash with those of an operator."""
+    return F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != without]).alias("row")
+
+
+def unpacked(rows: DataFrame, columns: list[str], **replaced: Column) -> DataFrame:
+    """``rows`` with the columns packed by ``fields``; ``replaced`` gives new values for some."""
+    return rows.select(*[F.lit(replaced[c]).alias(c) if c in replaced else F.col("row")[c].alias(c) for c in columns])
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null text counts as empty."""
     return [t or b"" for t in column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()]

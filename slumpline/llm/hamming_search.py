@@ -9,7 +9,7 @@ Equal codes are searched once, under their smallest id, and expanded at the end,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slumpline.session import cut_lineage
@@ -38,7 +38,10 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, segments: i
     open_ = cut_lineage(queries.select(F.col("code").alias("query")).distinct())
     width = BITS // segments
     low = (1 << width) - 1
-    part = lambda code, i: F.shiftrightunsigned(code, i * width).bitwiseAND(F.lit(low))
+
+    def part(code: str, i: int) -> Column:
+        return F.shiftrightunsigned(code, i * width).bitwiseAND(F.lit(low))
+
     index = distinct.select("code", "first", F.explode(F.array(*[F.struct(F.lit(i).alias("part"), part("code", i).alias("value")) for i in range(segments)])).alias("at"))
     index = cut_lineage(index.select("code", "first", "at.part", "at.value"))
     # All bit patterns of each segment; a radius takes those with so many bits set.

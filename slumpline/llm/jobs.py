@@ -61,10 +61,10 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The secrets in each document: counts by key format, a digest of those spans, and all spans."""
     found = secret_scan.secrets(_table(spark, base_dir, "documents"))
-    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     fixed = tuple(secret_scan.FIXED)
+    counts = [F.expr(f"size(filter(found, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in fixed]
     return found.select(
-        "doc_id", *[count(k) for k in fixed], F.sha2(secret_scan.spans_text("found", fixed).cast("binary"), 256).alias("base_sha256"),
+        "doc_id", *counts, F.sha2(secret_scan.spans_text("found", fixed).cast("binary"), 256).alias("base_sha256"),
         secret_scan.spans_text("found").alias("spans"),
     )
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slumpline.llm.common import sized
+from slumpline.llm.common import fields, sized, unpacked
 from slumpline.session import cut_lineage
 
 AT = ["doc_id", "text_key", "line_no"]
@@ -86,11 +86,12 @@ def without_repeated_lines(
     Lines under ``least_chars`` characters stay.  Null and empty texts stay as they are.  Equal
     rows count as one document: neither removes the other's lines.
     """
-    gone = repeated_lines(documents, id_col, text_col, max_edits, least_chars).select(F.col("doc_id").alias("_of"), F.col("text_key").alias("_key"), F.col("gone").alias("_gone"))
-    same = documents[id_col].eqNullSafe(F.col("_of")) & (F.xxhash64(documents[text_col]) == F.col("_key"))
-    joined = documents.join(gone, same, "left")
-    kept = F.filter(F.split(documents[text_col], "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), documents[text_col]).otherwise(F.array_join(kept, "\n")).alias(text_col)
+    gone = repeated_lines(documents, id_col, text_col, max_edits, least_chars).withColumnRenamed("doc_id", "of")
+    rows = documents.select(id_col, text_col) if counted else documents
+    rows = rows.select(fields(rows, text_col), F.col(text_col).alias("text"))
+    joined = rows.join(gone, F.col("row")[id_col].eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("text_key")), "left")
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     if counted:
-        return joined.select(documents[id_col], text, F.coalesce(F.array_size("_gone"), F.lit(0)).alias("n_lines_removed"))
-    return joined.select(*[text if c == text_col else documents[c] for c in documents.columns])
+        return joined.select(F.col("row")[id_col].alias(id_col), text.alias(text_col), F.coalesce(F.array_size("gone"), F.lit(0)).alias("n_lines_removed"))
+    return unpacked(joined, documents.columns, **{text_col: text})

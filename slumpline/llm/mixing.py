@@ -8,10 +8,12 @@ the source's documents, dealt in blocks; the last pass ends in the middle, where
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slumpline.llm.common import sized
+from slumpline.llm.common import fields, sized, unpacked
 from slumpline.session import cut_lineage
 
 BLOCKS = 4096
@@ -46,17 +48,11 @@ def mixing_exponent(totals: DataFrame, most_passes: float | None = 2.0, entropy:
         else:
             sums = totals.agg(*[F.sum(F.pow(share, x)) for x in tried], *[F.sum(F.pow(share, x) * x * F.log(share)) for x in tried]).first()
             n = len(tried)
-            at = next((i for i in range(n) if _log(sums[i]) - sums[n + i] / sums[i] < entropy), n)
+            at = next((i for i in range(n) if math.log(sums[i]) - sums[n + i] / sums[i] < entropy), n)
         low, high = ([low, *tried])[at], ([*tried, high])[at]
     return high if entropy is None else low
 
 
-def _log(x: float) -> float:
-    import math
-
-    return math.log(x)
-
-
 def mixed(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
     most_passes: float | None = 2.0, entropy: float | None = None, budget_tokens: float | None = None, seed: int = 0,
@@ -70,7 +66,7 @@ def mixed(
     """
     tokens = F.ceil(F.coalesce(F.octet_length(text_col), F.lit(0)) / 4 + F.lit(0.25))
     rows = documents.select(
-        F.struct(*[documents[c] for c in documents.columns]).alias("row"), F.col(source_col).alias("source"),
+        fields(documents), F.col(source_col).alias("source"),
         tokens.alias("tokens"), F.xxhash64(F.lit(seed), id_col, F.octet_length(text_col)).alias("mark"),
     )
     totals = cut_lineage(source_tokens(documents, source_col, tokens))
@@ -125,6 +121,8 @@ def _first_key(block: str) -> Column:
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mixture with the columns of ``documents``; a document comes once for each pass that has it."""
-    found = mixed(documents, **options)
-    return found.select(*[F.col("row")[c].alias(c) for c in documents.columns])
+    """The mixture in its order, with the columns of ``documents``; a document comes once for each pass that has it.
+
+    Written to files, each file is a stretch of the mixture with all sources in proportion.
+    """
+    return unpacked(mixed(documents, **options).orderBy("place"), documents.columns)

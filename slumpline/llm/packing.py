@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -30,7 +31,9 @@ from slumpline.llm.common import map_batches
 
 TIERS = (1024, 512, 256, 128)
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# The word pattern can't look back over much more white space than this.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{100000,}+")
 END_OF_TEXT = "<|endoftext|>"
 END_ID = 0
 COLUMNS = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "sequence_length", "step_id"]
@@ -40,7 +43,16 @@ def tokenizer(ranks: bytes) -> Callable[[str], list[int]]:
     """The function from a text to its token ids, from the lines of a rank file (base64 token, rank)."""
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     coder = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
-    return lambda text: coder.encode(text, allowed_special="all") if END_OF_TEXT in text else coder.encode_ordinary(text)
+
+    def encode(text: str) -> list[int]:
+        # Words part before the last blank of a run, so cutting the text there changes no token.
+        blanks = LONG_BLANK.finditer(text) if len(text) > 100_000 else ()
+        cuts = [m.end() - 1 for m in blanks if m.end() < len(text) and not text.startswith(END_OF_TEXT, m.end())]
+        if cuts:
+            return [i for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True) for i in encode(text[a:b])]
+        return coder.encode(text, allowed_special="all") if END_OF_TEXT in text else coder.encode_ordinary(text)
+
+    return encode
 
 
 class Packer:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-from slumpline.llm.common import map_batches, sized, text_bytes
+from slumpline.llm.common import fields, map_batches, sized, text_bytes, unpacked
 from slumpline.session import cut_lineage
 
 WINDOW_WORDS = 8
@@ -143,6 +143,6 @@ def without_poor_documents(
     most_share: float = 0.1, least_documents: int = 20, least_left: float = 0.3,
 ) -> DataFrame:
     """The documents that ``judged`` keeps, common lines removed, with the columns of ``documents``."""
-    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"), F.col(text_col).alias("text"), F.col(host_col).cast("string").alias("host"))
+    rows = documents.select(fields(documents, text_col), F.col(text_col).alias("text"), F.col(host_col).cast("string").alias("host"))
     found = _judge(rows, documents, host_col, text_col, most_share, least_documents, least_left).where("kept")
-    return found.select(*[F.col("clean_text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in documents.columns])
+    return unpacked(found, documents.columns, **{text_col: F.col("clean_text")})

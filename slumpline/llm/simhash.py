@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from slumpline.llm.common import connected_components, map_batches, sized, text_bytes
+from slumpline.llm.common import connected_components, fields, map_batches, sized, text_bytes, unpacked
 from slumpline.session import cut_lineage
 
 BITS = 64
@@ -51,15 +51,15 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) for every row of ``documents``."""
-    schema = StructType([StructField("doc_id", documents.schema[id_col].dataType), StructField("fingerprint", LongType())])
+    """(doc_id, text_key, fingerprint) for every row of ``documents``; ``text_key`` is a hash of the exact text."""
+    schema = StructType([StructField("doc_id", documents.schema[id_col].dataType), StructField("text_key", LongType()), StructField("fingerprint", LongType())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([fingerprint(t, shingle_words) for t in text_bytes(batch.column(1))], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["doc_id", "fingerprint"])
+            found = pa.array([fingerprint(t, shingle_words) for t in text_bytes(batch.column(2))], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], schema.fieldNames())
 
-    return map_batches(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), work, schema)
+    return map_batches(documents.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")), work, schema)
 
 
 def _masks(sample: np.ndarray, parts: int) -> list[list[int]]:
@@ -174,19 +174,32 @@ def near_duplicates(
     one shingle; a null, empty or blank text has fingerprint 0 and is linked like any other.  Repeated
     rows come out as often as they came in.  A group whose ids are all null has a null component_id.
     """
+    marked, groups = _grouped(documents, id_col, text_col, shingle_words, max_bits)
+    least = groups.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
+    groups = groups.join(least, "root").select("fingerprint", "component_id")
+    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(documents: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprints of all rows, and (fingerprint, first, root) of the different ones.
+
+    ``first`` is the row with the smallest id, rows without an id last; ``root`` is the same in all of a group.
+    """
     marked = cut_lineage(fingerprints(documents, id_col, text_col, shingle_words))
-    distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")))
     found = connected_components(links(distinct, max_bits))
-    roots = distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
+    return marked, distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")
     )
-    least = roots.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = roots.join(least, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, all columns kept; repeated rows once."""
-    groups = near_duplicates(documents, id_col, text_col, shingle_words, max_bits)
-    kept = groups.select(F.col("component_id").alias("_kept")).distinct()
-    return documents.join(kept, documents[id_col].eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([id_col])
+    """The document with the smallest id of each near-duplicate group, all columns kept; repeated rows once.
+
+    An id may stand for several texts; those of different groups all stay.
+    """
+    _, groups = _grouped(documents, id_col, text_col, shingle_words, max_bits)
+    kept = groups.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias("of"), F.col("first.text_key").alias("kept_key"))
+    rows = documents.select(fields(documents), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"))
+    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("kept_key")), "left_semi")
+    return unpacked(rows.dropDuplicates(["doc_id", "text_key"]), documents.columns)

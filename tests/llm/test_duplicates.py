@@ -163,3 +163,9 @@ def test_one_id_with_two_texts_loses_no_text(spark):
     out = chunk_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.text for r in out} >= {shared, words(3, 200)}
     assert sum(r.removed_bytes > 0 for r in out) == 1
+
+
+def test_one_id_with_texts_of_two_groups_keeps_both(spark):
+    rows = [(1, words(1, 80)), (1, words(2, 80)), (2, words(2, 80)), (None, words(3, 80)), (3, words(3, 80)), (None, words(4, 80))]
+    out = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text) for r in out) == sorted((str(i), t) for i, t in [rows[0], rows[1], rows[4], rows[5]])
