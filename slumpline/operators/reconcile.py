@@ -329,20 +329,16 @@ def profile_gravity(catalog_materials: DataFrame, types: DataFrame) -> DataFrame
 def where_used(lines: DataFrame, item_code: str, page: int = 1, size: int = PAGE_SIZE) -> DataFrame:
     """(seq, position) of the lines using ``item_code``, one page in (tenant, plant, mix, seq) order.
 
-    Positions come from per-(tenant, plant) counts and offsets (a small table), so only
-    the plant groups overlapping the page are sorted.
+    Each task keeps only its first rows up to the page's end, so a busy plant is never sorted whole.
     """
-    hits = lines.filter(key("material_item_code") == item_code.strip().lower()).select("seq", "tenant", "plant_code", "mix_code")
-    hits = hits.withColumn("_pc", F.coalesce(F.col("plant_code"), F.lit(""))).withColumn("_mc", F.coalesce(F.col("mix_code"), F.lit("")))
-    counts = hits.groupBy("tenant", "_pc").agg(F.count("*").alias("_n")).withColumn("_one", F.lit(1))
-    before = Window.partitionBy("_one").orderBy("tenant", "_pc").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    lo, hi = size * (page - 1) + 1, size * page
-    wanted = offsets.filter((F.col("_offset") < hi) & (F.col("_offset") + F.col("_n") >= lo)).select("tenant", "_pc", "_offset")
-    ranked = hits.join(wanted, ["tenant", "_pc"]).withColumn(
-        "position", F.col("_offset") + F.row_number().over(Window.partitionBy("tenant", "_pc").orderBy("_mc", "seq"))
+    hits = lines.filter(key("material_item_code") == item_code.strip().lower()).select(
+        "seq", "tenant", F.coalesce("plant_code", F.lit("")).alias("_pc"), F.coalesce("mix_code", F.lit("")).alias("_mc")
     )
-    return ranked.filter((F.col("position") >= lo) & (F.col("position") <= hi)).select("seq", F.col("position").cast("long"))
+    order = ["tenant", "_pc", "_mc", "seq"]
+    before = size * (page - 1)
+    shown = hits.orderBy(*order).offset(before).limit(size)
+    # The window sees one page.
+    return shown.select("seq", (F.row_number().over(Window.orderBy(*order)) + before).cast("long").alias("position"))
 
 
 def mix_spec_views(lines: DataFrame, tenant_settings: DataFrame) -> DataFrame:

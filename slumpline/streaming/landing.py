@@ -18,10 +18,12 @@ and is simply repeated.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slumpline.operators.common import dense_row_numbers_per
+
 KEY = ["tenant", "doc_kind", "id"]
 LANDED_SCHEMA = T.StructType([
     T.StructField("tenant", T.StringType()),
@@ -47,9 +49,10 @@ def new_landings(batch: DataFrame, landed: DataFrame) -> DataFrame:
     firsts = batch.groupBy(*KEY).agg(F.min("record_id").alias("record_id"))
     fresh = firsts.join(landed.select(*KEY), KEY, "left_anti")
     tops = landed.groupBy("tenant").agg(F.max("landed_seq").alias("_top"))
-    rank = F.row_number().over(Window.partitionBy("tenant").orderBy("record_id"))
-    return fresh.join(tops, "tenant", "left").select(
-        *KEY, "record_id", (F.coalesce(F.col("_top"), F.lit(0)) + rank).cast("long").alias("landed_seq")
+    # The first run lands a tenant's whole backlog, so the numbers come from a global sort, not from a window per tenant.
+    numbered = dense_row_numbers_per(fresh, "tenant", ["record_id"], "_rank")
+    return numbered.join(tops, "tenant", "left").select(
+        *KEY, "record_id", (F.coalesce(F.col("_top"), F.lit(0)) + F.col("_rank")).cast("long").alias("landed_seq")
     )
 
 
