@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -175,21 +175,26 @@ def near_duplicates(
     rows come out as often as they came in.  A group whose ids are all null has a null component_id.
     """
     marked, groups = _grouped(documents, id_col, text_col, shingle_words, max_bits)
-    least = groups.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
+    least = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = groups.join(least, "root").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def _first(doc_id: str, text_key: str) -> list[Column]:
+    """The smallest id with the hash of its text; rows without an id count only if there are no others."""
+    return [F.min(doc_id).alias("first"), F.coalesce(F.min_by(text_key, doc_id), F.min(text_key)).alias("first_key")]
+
+
 def _grouped(documents: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
-    """The fingerprints of all rows, and (fingerprint, first, root) of the different ones.
+    """The fingerprints of all rows, and (fingerprint, first, first_key, root) of the different ones.
 
-    ``first`` is the row with the smallest id, rows without an id last; ``root`` is the same in all of a group.
+    ``first`` and ``first_key`` are the smallest id and the hash of its text; ``root`` is the same in all of a group.
     """
     marked = cut_lineage(fingerprints(documents, id_col, text_col, shingle_words))
-    distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")))
+    distinct = cut_lineage(marked.groupBy("fingerprint").agg(*_first("doc_id", "text_key")))
     found = connected_components(links(distinct, max_bits))
     return marked, distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")
+        "fingerprint", "first", "first_key", F.coalesce("component", "fingerprint").alias("root")
     )
 
 
@@ -199,7 +204,7 @@ def one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     An id may stand for several texts; those of different groups all stay.
     """
     _, groups = _grouped(documents, id_col, text_col, shingle_words, max_bits)
-    kept = groups.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias("of"), F.col("first.text_key").alias("kept_key"))
+    kept = groups.groupBy("root").agg(*_first("first", "first_key")).select(F.col("first").alias("of"), F.col("first_key").alias("kept_key"))
     rows = documents.select(fields(documents), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"))
     rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("kept_key")), "left_semi")
     return unpacked(rows.dropDuplicates(["doc_id", "text_key"]), documents.columns)
