@@ -259,7 +259,7 @@ def out_of_sync_owners(catalog_materials: DataFrame, changed_items: DataFrame) -
     changed = changed_items.select("tenant", key("item_code").alias("_ck")).distinct().withColumn("_chg", F.lit(True))
     j = catalog_materials.withColumn("_ck", key("item_code")).join(changed, ["tenant", "_ck"], "left")
     status = F.when(F.col("_chg") & F.col("status").isin("InSync", "Sent"), F.lit("OutOfSync")).otherwise(F.col("status"))
-    return j.withColumn("status", status).drop("_ck", "_chg")
+    return j.withColumn("status", status).select(*catalog_materials.columns)
 
 
 # ---------------------------------------------------------------- cost and property updates
@@ -386,9 +386,11 @@ def update_material_properties(materials: DataFrame, catalog_materials: DataFram
     """Catalog materials with names, type, manufacturer, panel code and SG updated from staging where supplied.
 
     SG changes only for families 1, 2 and 4 and when the staged value is at least 0.1.
+    A material matched through its plant and its yard takes the earlier staged row.
     Returns the changed catalog rows with ``changed_fields``.
     """
     m = staged_catalog_matches(materials, catalog_materials, catalog_plants)
+    m = m.groupBy("material_id").agg(F.min_by(F.struct(*[c for c in m.columns if c != "material_id"]), "seq").alias("_m")).select("material_id", "_m.*")
     st = materials.select(
         "seq", F.col("trade_name").alias("_s_name"), key("material_type_name").alias("_s_type_key"),
         F.col("manufacturer_name").alias("_s_mfr"), F.col("batch_panel_code").alias("_s_panel"),
@@ -409,6 +411,21 @@ def update_material_properties(materials: DataFrame, catalog_materials: DataFram
     return out.select(*catalog_materials.columns, "changed_fields")
 
 
+def refreshed_materials(materials: DataFrame, catalog_materials: DataFrame, catalog_plants: DataFrame, types: DataFrame) -> DataFrame:
+    """The catalog materials with the properties and costs that staging brings.
+
+    A change to one material changes its shared item, so all materials of that item are marked for synchronization.
+    """
+    changed = cut_lineage(update_material_properties(materials, catalog_materials, catalog_plants, types))
+    taken = ["trade_name", "type_id", "manufacturer", "panel_code", "sg"]
+    news = changed.select("material_id", F.struct(*taken).alias("_new"))
+    costs = update_material_costs(materials, catalog_materials, catalog_plants).select("material_id", F.col("new_cost").alias("_cost"))
+    rows = catalog_materials.join(news, "material_id", "left").join(costs, "material_id", "left")
+    rows = rows.withColumns({c: F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)) for c in taken})
+    rows = rows.withColumn("cost", F.coalesce("_cost", "cost")).select(*catalog_materials.columns)
+    return out_of_sync_owners(rows, changed.select("tenant", "item_code"))
+
+
 # ---------------------------------------------------------------- recipe materials and unit conversion
 
 
@@ -681,7 +698,16 @@ def upsert_mix_headers(
     m3); SI prices need a cubic-metre unit.  Existing designs keep old values where the new
     one is missing, turn OutOfSync when synced, and may be deactivated but never reactivated.
     """
-    heads = C.with_settings(C.mix_headers(lines), tenant_settings)
+    headers = cut_lineage(C.mix_headers(lines))
+    return _upserted_headers(headers, catalog_mixes, catalog_plants, tenant_settings, as_of, deactivate_new, deactivate_existing)
+
+
+def _upserted_headers(
+    headers: DataFrame, catalog_mixes: DataFrame, catalog_plants: DataFrame, tenant_settings: DataFrame,
+    as_of: dt.date, deactivate_new: bool = False, deactivate_existing: bool = False,
+) -> DataFrame:
+    """``upsert_mix_headers`` from the stored header lines, one per mix."""
+    heads = C.with_settings(headers, tenant_settings)
     us = F.coalesce(F.col("is_us"), F.lit(True))
     staged = heads.select(
         *C.MIX_KEY, "plant_code", "mix_code",
@@ -716,7 +742,7 @@ def upsert_mix_headers(
         "inactive",
         F.when(F.col("kind") == "batch", F.col("inactive") | F.coalesce(F.col("_design_inactive"), F.lit(False))).otherwise(F.col("inactive")),
     ).drop("_design_inactive")
-    codes = assign_mix_codes(lines, catalog_mixes, catalog_plants, as_of).select(*C.MIX_KEY, "code", "name_code")
+    codes = assign_mix_codes(headers, catalog_mixes, catalog_plants, as_of).select(*C.MIX_KEY, "code", "name_code")
     fresh = matched.filter(F.col("mix_id").isNull()).join(codes, C.MIX_KEY)
     plant = C.plant_by_code(catalog_plants).select("tenant", F.col("_code_key").alias("_pk"), "plant_id")
     fresh = fresh.join(plant, ["tenant", "_pk"])
@@ -798,7 +824,9 @@ def load_mixes(
     accepted = decisions.filter("accepted").select(*C.MIX_KEY)
     keyed = C.with_mix_key(lines)
     ok_lines = cut_lineage(keyed.join(accepted, C.MIX_KEY, "left_semi").drop("_pk", "_mk"))
-    mixes = cut_lineage(upsert_mix_headers(ok_lines, catalog_mixes, catalog_plants, tenant_settings, as_of))
+    # A header line is its own mix's header, so the steps below take this small table in place of all lines.
+    headers = cut_lineage(C.mix_headers(ok_lines))
+    mixes = cut_lineage(_upserted_headers(headers, catalog_mixes, catalog_plants, tenant_settings, as_of))
     designs = catalog_mix_keys(mixes, catalog_plants).join(accepted, C.MIX_KEY, "left_semi").select(*C.MIX_KEY, "mix_id")
     rows = staged_recipe_rows(ok_lines, catalog_materials, catalog_plants, tenant_settings).join(designs, C.MIX_KEY)
     loaded = rows.select(F.col("mix_id").alias("entity_id"), F.lit("mix").alias("entity_type"), "material_id", "quantity_kg")
@@ -814,30 +842,60 @@ def load_mixes(
     return {
         "catalog_mixes": mixes,
         "catalog_recipes": recipes,
-        "mix_specs": mix_spec_rows(ok_lines, tenant_settings),
-        "ratio_specs": ratio_spec_rows(ok_lines),
-        "mix_classes": link_mix_classes(ok_lines),
-        "attachments": link_attachments(ok_lines),
-        "report_fields": mix_report_fields(ok_lines, tenant_settings),
+        "mix_specs": mix_spec_rows(headers, tenant_settings),
+        "ratio_specs": ratio_spec_rows(headers),
+        "mix_classes": link_mix_classes(headers),
+        "attachments": link_attachments(headers),
+        "report_fields": mix_report_fields(headers, tenant_settings),
         "rejects": decisions.filter(~F.col("accepted")).select("tenant", "plant_code", "mix_code", "reason"),
     }
 
 
-def upsert_dimension(values: DataFrame, dictionary: DataFrame | None, role: str, value_col: str = "value") -> DataFrame:
-    """Insert-if-absent into a shared dictionary of (tenant, value, roles).
+# Dictionary, role and staged column; within a dictionary, an earlier role decides the spelling.
+MATERIAL_TERMS = (
+    ("name", "item_code", "item_code"), ("name", "panel_code", "batch_panel_code"), ("name", "trade_name", "trade_name"),
+    ("description", "item", "item_description"), ("description", "item_short", "item_short_description"),
+    ("category", "material", "item_category_name"), ("manufacturer", "manufacturer", "manufacturer_name"),
+    ("source", "source", "manufacturer_source_name"),
+)
+MIX_TERMS = (
+    ("name", "mix_name", "mix_code"), ("description", "mix", "mix_description"), ("description", "mix_short", "mix_short_description"),
+    ("category", "mix", "item_category"), ("usage", "usage", "mix_usage"), ("class", "class", "mix_class_names"),
+)
+
 
-    ``values`` holds (tenant, seq, value) candidates; blanks are skipped and the
-    first spelling (lowest seq) per normalized value is kept.  A value already in the
-    dictionary gains the role instead of a new row.
+def dictionary_values(materials: DataFrame, lines: DataFrame) -> DataFrame:
+    """(tenant, seq, dictionary, place, role, value): every staged value that belongs in a shared dictionary.
+
+    ``place`` orders the roles; a list of classes gives one row per class.
     """
-    cand = values.filter(~blank(F.col(value_col))).groupBy("tenant", key(value_col).alias("_vk")).agg(
-        F.min_by(clean(value_col), F.col("seq")).alias("value")
-    )
-    if dictionary is None:
-        return cand.select("tenant", "value", F.array(F.lit(role)).alias("roles"))
-    d = dictionary.withColumn("_vk", key("value"))
-    tagged = d.join(cand.select("tenant", "_vk").withColumn("_hit", F.lit(True)), ["tenant", "_vk"], "left").withColumn(
-        "roles", F.when(F.col("_hit"), F.array_distinct(F.array_append("roles", F.lit(role)))).otherwise(F.col("roles"))
-    )
-    added = cand.join(d.select("tenant", "_vk"), ["tenant", "_vk"], "left_anti").select("tenant", "value", F.array(F.lit(role)).alias("roles"))
-    return tagged.select("tenant", "value", "roles").unionByName(added)
+
+    def values(rows: DataFrame, terms: tuple, first: int) -> DataFrame:
+        each = [
+            F.struct(
+                F.lit(d).alias("dictionary"), F.lit(first + i).alias("place"), F.lit(role).alias("role"),
+                (_split_list(F.col(c), ";") if d == "class" else F.array(F.col(c))).alias("values"),
+            ) for i, (d, role, c) in enumerate(terms)
+        ]
+        found = rows.select("tenant", "seq", F.inline(F.array(*each)))
+        return found.select("tenant", "seq", "dictionary", "place", "role", F.explode("values").alias("value"))
+
+    return values(materials, MATERIAL_TERMS, 0).unionByName(values(lines, MIX_TERMS, len(MATERIAL_TERMS)))
+
+
+def upsert_dimension(values: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Shared dictionaries (tenant, dictionary, value, roles) with the missing ones of ``values`` inserted.
+
+    ``values`` is as ``dictionary_values`` returns it.  Blanks are skipped.  A value already in the dictionary keeps its
+    spelling and gains the role; of new ones, the first spelling of the first role is kept.  One partial
+    aggregation covers all dictionaries, so a value on very many lines costs one row per task.
+    """
+    rows = values.select("tenant", "dictionary", "value", "place", "seq", "role")
+    if existing is not None:
+        rows = rows.unionByName(existing.select(
+            "tenant", "dictionary", "value", F.lit(-1).alias("place"), F.lit(0).cast("long").alias("seq"), F.explode_outer("roles").alias("role")
+        ))
+    found = rows.filter(~blank("value")).groupBy("tenant", "dictionary", key("value").alias("_vk")).agg(
+        F.min_by(clean("value"), F.struct("place", "seq")).alias("value"), F.array_sort(F.collect_set(F.struct("place", "role"))).alias("_roles")
+    )
+    return found.select("tenant", "dictionary", "value", F.array_compact(F.array_distinct(F.col("_roles.role"))).alias("roles"))

@@ -84,33 +84,37 @@ class Link:
     required: bool = True
 
 
+def _flagged(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
+    """``rows`` with ``flag`` set where ``column`` is one of ``ids`` (one column)."""
+    found = ids.select(F.col(ids.columns[0]).alias("_id")).distinct().withColumn("_hit", F.lit(True))
+    return rows.join(found, F.col(column) == F.col("_id"), "left").withColumn(
+        flag, F.col(flag) | F.coalesce("_hit", F.lit(False))
+    ).drop("_id", "_hit")
+
+
 def cascade_delete(tables: dict[str, DataFrame], keys: dict[str, str], roots: dict[str, DataFrame], links: list[Link]) -> dict[str, DataFrame]:
     """Delete root rows and everything depending on them, driven by a foreign-key list.
 
-    ``keys`` names each table's key column; ``roots`` holds, per table, a DataFrame of
-    that key column with the rows chosen for deletion.  Links are processed parent
-    first (in the order given, which must follow parents before children); deleted keys
-    of a parent are semi-joined into its children.  Returns, per table, the DataFrame
-    of deleted keys (``<table>``) and the remaining rows (``<table>:kept``).
+    ``tables`` are given parents first; only those that others refer to need a key column in ``keys``.  ``roots``
+    holds, per table, the keys of the rows chosen for deletion.  Returns, per table with deletions, the deleted
+    rows (``<table>``), and for every table the remaining rows, references to deleted ones cleared (``<table>:kept``).
     """
-    deleted: dict[str, DataFrame] = {name: df.select(keys[name]).distinct() for name, df in roots.items()}
-    for link in links:
-        gone = deleted.get(link.parent)
-        if gone is None or not link.required:
-            continue
-        child = tables[link.child]
-        hit = child.join(gone.withColumnRenamed(keys[link.parent], link.child_col), link.child_col, "left_semi").select(keys[link.child])
-        deleted[link.child] = hit if link.child not in deleted else deleted[link.child].unionByName(hit).distinct()
+    gone: dict[str, DataFrame] = {}
     out: dict[str, DataFrame] = {}
-    for name, df in tables.items():
-        kept = df if name not in deleted else df.join(deleted[name], keys[name], "left_anti")
+    for name, kept in tables.items():
+        causes = [(keys[name], roots[name].select(keys[name]))] if name in roots else []
+        causes += [(link.child_col, gone[link.parent]) for link in links if link.child == name and link.required and link.parent in gone]
+        if causes:
+            marked = kept.withColumn("_gone", F.lit(False))
+            for column, ids in causes:
+                marked = _flagged(marked, column, ids, "_gone")
+            out[name] = marked.filter("_gone").drop("_gone")
+            kept = marked.filter("NOT _gone").drop("_gone")
+            if name in keys:
+                gone[name] = out[name].select(keys[name])
         for link in links:
-            if link.child == name and not link.required and link.parent in deleted:
-                gone = deleted[link.parent].select(F.col(keys[link.parent]).alias("_gone"), F.lit(True).alias("_hit"))
-                kept = kept.join(gone, kept[link.child_col] == gone["_gone"], "left").withColumn(
-                    link.child_col, F.when(F.col("_hit").isNull(), F.col(link.child_col))
-                ).drop("_gone", "_hit")
+            if link.child == name and not link.required and link.parent in gone:
+                marked = _flagged(kept.withColumn("_lost", F.lit(False)), link.child_col, gone[link.parent], "_lost")
+                kept = marked.withColumn(link.child_col, F.when(~F.col("_lost"), F.col(link.child_col))).drop("_lost")
         out[f"{name}:kept"] = kept
-        if name in deleted:
-            out[name] = deleted[name]
     return out

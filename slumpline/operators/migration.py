@@ -142,7 +142,8 @@ def run_migration(
 
     ``tables`` maps the stored table names to DataFrames.  Results: the cleaned
     staging (``staged_materials``, ``mix_lines``), ``findings`` of every check, the
-    loaded catalog rows (``new_materials``, ``catalog_mixes``, ``catalog_recipes``,
+    loaded catalog rows (``new_materials``, ``catalog_materials`` with updated costs and
+    properties, shared ``items`` and ``dictionaries``, ``catalog_mixes``, ``catalog_recipes``,
     specs, classes, attachments, report fields), ``rejects`` and the post-load
     ``differences``.
     """
@@ -164,9 +165,8 @@ def run_migration(
     new_materials = cut_lineage(
         LD.load_materials(cleaned, t["catalog_materials"], t["catalog_plants"], t["material_types"], t["tenant_settings"], as_of)
     )
-    catalog_materials = t["catalog_materials"].select(*CATALOG_MATERIAL_COLUMNS).unionByName(
-        new_materials.select(*CATALOG_MATERIAL_COLUMNS)
-    )
+    refreshed = LD.refreshed_materials(cleaned, t["catalog_materials"], t["catalog_plants"], t["material_types"])
+    catalog_materials = cut_lineage(refreshed.select(*CATALOG_MATERIAL_COLUMNS).unionByName(new_materials.select(*CATALOG_MATERIAL_COLUMNS)))
     loaded = LD.load_mixes(
         clean_lines, t["catalog_mixes"], t["catalog_recipes"], catalog_materials, t["catalog_plants"], t["tenant_settings"], as_of
     )
@@ -179,6 +179,9 @@ def run_migration(
         "mix_lines": clean_lines,
         "findings": findings,
         "new_materials": new_materials,
+        "catalog_materials": catalog_materials,
+        "items": LD.sync_item_master(cleaned, clean_lines, t["tenant_settings"]),
+        "dictionaries": LD.upsert_dimension(LD.dictionary_values(cleaned, clean_lines)),
         **loaded,
         "differences": differences,
     }

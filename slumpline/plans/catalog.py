@@ -129,18 +129,12 @@ def mix_report_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The shared name dictionary after inserting staged item codes, panel codes, trade names and mix codes.
+    """The shared dictionaries of names, descriptions, categories, manufacturers, sources, usages and classes.
 
-    Item codes claim a name before panel codes and trade names; later roles tag the
-    existing entry instead of adding a row.
+    One row per tenant, dictionary and value, with the roles in which staging uses it.
     """
     t = Tables(spark, base_dir)
-    st, ln = t.staged_materials, t.mix_lines
-    d = LD.upsert_dimension(st.select("tenant", "seq", F.col("item_code").alias("value")), None, "item_code")
-    d = LD.upsert_dimension(st.select("tenant", "seq", F.col("batch_panel_code").alias("value")), d, "panel_code")
-    d = LD.upsert_dimension(st.select("tenant", "seq", F.col("trade_name").alias("value")), d, "trade_name")
-    d = LD.upsert_dimension(ln.select("tenant", "seq", F.col("mix_code").alias("value")), d, "mix_name")
-    return d
+    return LD.upsert_dimension(LD.dictionary_values(t.staged_materials, t.mix_lines))
 
 
 def upsert_mix_headers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,31 +195,40 @@ CATALOG_LINKS = (
     MT.Link("catalog_recipes", "material_id", "catalog_materials", "material_id"),
     MT.Link("catalog_plants", "yard_id", "catalog_plants", "plant_id", required=False),
 )
-CATALOG_KEYS = {
-    "catalog_plants": "plant_id",
-    "catalog_mixes": "mix_id",
-    "catalog_materials": "material_id",
-    "catalog_recipes": "entity_id",
-}
+CATALOG_KEYS = {"catalog_plants": "plant_id", "catalog_mixes": "mix_id", "catalog_materials": "material_id"}
 
 
 def cascade_delete(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keys removed when every inactive design is purged with its batches and recipe rows.
+    """Rows that go, or lose a reference, when everything out of use is purged from the catalog.
 
-    Batches share their design's name code; recipe rows hang off their mix or batch.
-    Returns (table_name, key) for every removed row.
+    Purged are inactive designs with their batches, and sites (plants or yards) whose mixes all go and whose materials
+    are all inactive and in no remaining recipe.  Returns (table_name, action, key, material_id) with action ``deleted`` or
+    ``cleared``; a recipe row has its mix's or batch's id as key, and its material.
     """
     t = Tables(spark, base_dir)
-    mixes = t.catalog_mixes
-    doomed = mixes.filter((F.col("kind") == "mix") & F.col("inactive")).select("tenant", "name_code")
-    roots = mixes.join(doomed, ["tenant", "name_code"], "left_semi").select("mix_id")
-    tables = {
-        "catalog_plants": t.catalog_plants, "catalog_mixes": mixes,
-        "catalog_materials": t.catalog_materials, "catalog_recipes": t.catalog_recipes,
-    }
-    out = MT.cascade_delete(tables, CATALOG_KEYS, {"catalog_mixes": roots}, list(CATALOG_LINKS))
-    parts = [out[n].select(F.lit(n).alias("table_name"), F.col(CATALOG_KEYS[n]).alias("key")) for n in CATALOG_KEYS if n in out]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+    mixes, materials, recipes = t.catalog_mixes, t.catalog_materials, t.catalog_recipes
+    doomed = mixes.filter((F.col("kind") == "mix") & F.col("inactive")).select("tenant", "name_code").distinct()
+    old_mixes = mixes.join(doomed, ["tenant", "name_code"], "left_semi").select("mix_id")
+    mixes_left = mixes.join(doomed, ["tenant", "name_code"], "left_anti")
+    in_recipes = recipes.join(mixes_left.select(F.col("mix_id").alias("entity_id")), "entity_id", "left_semi").select("material_id").distinct()
+    in_use = (
+        mixes_left.select("plant_id")
+        .unionByName(materials.filter(~F.coalesce("inactive", F.lit(False))).select("plant_id"))
+        .unionByName(materials.join(in_recipes, "material_id", "left_semi").select("plant_id")).distinct()
+    )
+    filled = mixes.select("plant_id").unionByName(materials.select("plant_id")).distinct()
+    tables = {"catalog_plants": t.catalog_plants, "catalog_mixes": mixes, "catalog_materials": materials, "catalog_recipes": recipes}
+    roots = {"catalog_plants": filled.join(in_use, "plant_id", "left_anti"), "catalog_mixes": old_mixes}
+    out = MT.cascade_delete(tables, CATALOG_KEYS, roots, list(CATALOG_LINKS))
+
+    none = F.lit(None).cast("long")
+    cleared = t.catalog_plants.filter("yard_id IS NOT NULL").join(
+        out["catalog_plants:kept"].filter("yard_id IS NULL").select("plant_id"), "plant_id", "left_semi"
+    )
+    result = cleared.select(F.lit("catalog_plants").alias("table_name"), F.lit("cleared").alias("action"), F.col("plant_id").alias("key"), none.alias("material_id"))
+    for name in tables:
+        key_col, material = (CATALOG_KEYS[name], none) if name in CATALOG_KEYS else ("entity_id", F.col("material_id"))
+        result = result.unionByName(out[name].select(
+            F.lit(name).alias("table_name"), F.lit("deleted").alias("action"), F.col(key_col).alias("key"), material.alias("material_id")
+        ))
     return result

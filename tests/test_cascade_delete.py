@@ -60,3 +60,19 @@ def test_cascade_matches_a_plain_walk(spark):
         assert got_deleted == want_deleted.get(name, set()), name
         got_kept = sorted((r.asDict() for r in out[f"{name}:kept"].collect()), key=lambda d: d[keys[name]])
         assert got_kept == sorted(want_kept[name], key=lambda d: d[keys[name]]), name
+
+
+def test_rows_without_a_key_go_one_by_one(spark):
+    tables = {
+        "yards": spark.createDataFrame([(1, None), (2, 1), (3, 3)], "site_id long, yard_id long"),
+        "materials": spark.createDataFrame([(7, 1), (8, 2)], "material_id long, site_id long"),
+        "recipes": spark.createDataFrame([(10, 7), (10, 8), (10, 8), (11, 7), (12, None)], "mix_id long, material_id long"),
+    }
+    links = [
+        Link("materials", "site_id", "yards", "site_id"), Link("recipes", "material_id", "materials", "material_id"),
+        Link("yards", "yard_id", "yards", "site_id", required=False),
+    ]
+    out = cascade_delete(tables, {"yards": "site_id", "materials": "material_id"}, {"yards": spark.createDataFrame([(1,)], "site_id long")}, links)
+    assert sorted(map(tuple, out["recipes"].collect())) == [(10, 7), (11, 7)]
+    assert sorted(map(tuple, out["recipes:kept"].collect()), key=str) == [(10, 8), (10, 8), (12, None)]
+    assert sorted(map(tuple, out["yards:kept"].collect())) == [(2, None), (3, 3)]
