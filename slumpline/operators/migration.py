@@ -135,6 +135,24 @@ def stage_sources(
     return materials, lines
 
 
+def load_catalog(t: dict[str, DataFrame], materials: DataFrame, lines: DataFrame, as_of: dt.date = LD.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The catalog after loading cleaned materials, then cleaned mix lines, which are matched to them."""
+    new_materials = cut_lineage(
+        LD.load_materials(materials, t["catalog_materials"], t["catalog_plants"], t["material_types"], t["tenant_settings"], as_of)
+    )
+    refreshed = LD.refreshed_materials(materials, t["catalog_materials"], t["catalog_plants"], t["material_types"])
+    catalog_materials = cut_lineage(refreshed.select(*CATALOG_MATERIAL_COLUMNS).unionByName(new_materials.select(*CATALOG_MATERIAL_COLUMNS)))
+    return {
+        "new_materials": new_materials,
+        "catalog_materials": catalog_materials,
+        "items": LD.sync_item_master(materials, lines, t["tenant_settings"]),
+        "dictionaries": LD.upsert_dimension(LD.dictionary_values(materials, lines)),
+        **LD.load_mixes(
+            lines, t["catalog_mixes"], t["catalog_recipes"], catalog_materials, t["catalog_plants"], t["tenant_settings"], as_of
+        ),
+    }
+
+
 def run_migration(
     tables: dict[str, DataFrame], tenants: tuple[str, ...] = (), as_of: dt.date = LD.DEFAULT_AS_OF,
 ) -> dict[str, DataFrame]:
@@ -162,26 +180,15 @@ def run_migration(
     findings = cut_lineage(V.validate_staging(
         cleaned, clean_lines, t["catalog_materials"], t["catalog_plants"], t["catalog_mixes"], t["material_types"], t["tenant_settings"]
     ))
-    new_materials = cut_lineage(
-        LD.load_materials(cleaned, t["catalog_materials"], t["catalog_plants"], t["material_types"], t["tenant_settings"], as_of)
-    )
-    refreshed = LD.refreshed_materials(cleaned, t["catalog_materials"], t["catalog_plants"], t["material_types"])
-    catalog_materials = cut_lineage(refreshed.select(*CATALOG_MATERIAL_COLUMNS).unionByName(new_materials.select(*CATALOG_MATERIAL_COLUMNS)))
-    loaded = LD.load_mixes(
-        clean_lines, t["catalog_mixes"], t["catalog_recipes"], catalog_materials, t["catalog_plants"], t["tenant_settings"], as_of
-    )
+    loaded = load_catalog(t, cleaned, clean_lines, as_of)
     differences = RC.reconcile_catalog(
-        cleaned, clean_lines, catalog_materials, loaded["catalog_mixes"], loaded["catalog_recipes"], t["catalog_plants"],
+        cleaned, clean_lines, loaded["catalog_materials"], loaded["catalog_mixes"], loaded["catalog_recipes"], t["catalog_plants"],
         t["material_types"], t["tenant_settings"],
     )
     return {
         "staged_materials": cleaned,
         "mix_lines": clean_lines,
         "findings": findings,
-        "new_materials": new_materials,
-        "catalog_materials": catalog_materials,
-        "items": LD.sync_item_master(cleaned, clean_lines, t["tenant_settings"]),
-        "dictionaries": LD.upsert_dimension(LD.dictionary_values(cleaned, clean_lines)),
         **loaded,
         "differences": differences,
     }
@@ -215,18 +222,13 @@ def migration_summary(results: dict[str, DataFrame], tenant_settings: DataFrame)
 
 
 def write_results(results: dict[str, DataFrame], out_dir: str) -> None:
-    """Write every result table to ``out_dir/<name>`` as Parquet, partitioned by tenant, then a completion marker.
+    """Write every result table to ``out_dir/<name>`` as Parquet, then a completion marker, ``out_dir/_COMPLETE``.
 
-    Readers treat a result folder without the marker as incomplete, which makes a
-    run all-or-nothing without touching the input tables.
+    ``out_dir`` must be new: a folder that already has one of the tables is an error.  Readers treat a folder without the marker
+    as incomplete, so a run counts whole or not at all, and the input tables stay as they are.
     """
-    spark = None
     for name, df in results.items():
-        spark = df.sparkSession
-        writer = df.write.mode("overwrite")
-        if "tenant" in df.columns:
-            writer = writer.partitionBy("tenant")
-        writer.parquet(f"{out_dir}/{name}")
-    if spark is not None:
-        marker = spark.createDataFrame([(dt.datetime.now(dt.timezone.utc).isoformat(),)], "finished_at string")
-        marker.coalesce(1).write.mode("overwrite").json(f"{out_dir}/_COMPLETE")
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    spark = next(iter(results.values())).sparkSession
+    marker = spark.createDataFrame([(dt.datetime.now(dt.timezone.utc).isoformat(),)], "finished_at string")
+    marker.write.mode("errorifexists").json(f"{out_dir}/_COMPLETE")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slumpline.operators import sheets as SH
+from slumpline.session import cut_lineage, scratch_dir
 from slumpline.sources import csv_exports
+from slumpline.sources import exports as EX
 from slumpline.sources.tables import Tables
 
 
@@ -85,3 +90,20 @@ def mix_sheet_problems(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_csv_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """The data lines of all uploaded CSV files, each with its file's header."""
     return csv_exports.read_csv_exports(Tables(spark, base_dir).uploaded_files)
+
+
+def export_import_sheets(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Write each tenant's converted mixes and materials as import CSV files; returns their lines.
+
+    The files lie in a new folder under the checkpoint folder, with a list of the tenants whose mix sheet can't be converted.
+    """
+    t = Tables(spark, base_dir)
+    folder = scratch_dir(spark, f"import-sheets-{uuid.uuid4().hex}")
+    mixes = cut_lineage(EX.mix_import_sheet(SH.convert_mix_sheets(t.sheet_rows)))
+    materials = cut_lineage(EX.material_import_sheet(SH.convert_material_sheets(t.sheet_rows), as_of))
+    EX.export_import_sheets(mixes, f"{folder}/{EX.MIX_FOLDER}")
+    EX.export_import_sheets(materials, f"{folder}/{EX.MATERIAL_FOLDER}")
+    mix_sheet_problems(spark, base_dir).write.option("header", True).csv(f"{folder}/problems")
+    return EX.sheet_lines(mixes, t.tenant_settings, "mix", f"{EX.MIX_FOLDER}.csv").unionByName(
+        EX.sheet_lines(materials, t.tenant_settings, "material", f"{EX.MATERIAL_FOLDER}.csv")
+    )

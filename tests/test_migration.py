@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from slumpline.operators import migration as MG
@@ -40,3 +42,13 @@ def test_run_migration_summary_covers_every_tenant_and_step(spark, small_dir):
     assert summary.count() == tenants * len(MG.SUMMARY_STEPS)
     loaded = results["catalog_mixes"].join(t.catalog_mixes.select("mix_id"), "mix_id", "left_anti")
     assert loaded.filter(F.col("code").isNull()).count() == 0
+
+
+def test_results_are_marked_complete_and_never_overwritten(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a")], "id long, tenant string")
+    out = str(tmp_path / "catalog")
+    MG.write_results({"plants": rows}, out)
+    assert spark.read.parquet(f"{out}/plants").collect() == rows.collect()
+    assert spark.read.json(f"{out}/_COMPLETE").count() == 1
+    with pytest.raises(AnalysisException):
+        MG.write_results({"plants": rows}, out)
