@@ -43,8 +43,9 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences of up to 1024 tokens."""
-    return packing.packed(_table(spark, base_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    """Where the pieces of all documents lie in training sequences of up to 1024 tokens, with a checksum of each piece's ids."""
+    found = packing.with_checksums(packing.packed(_table(spark, base_dir, "documents"), os.environ["TOKENIZER_DIR"]))
+    return found.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "sequence_length", "step_id")
 
 
 def byte_shards(spark: SparkSession, base_dir: str) -> DataFrame:

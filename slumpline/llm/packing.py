@@ -25,7 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from slumpline.llm.common import map_batches
 
@@ -36,7 +36,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\
 LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{100000,}+")
 END_OF_TEXT = "<|endoftext|>"
 END_ID = 0
-COLUMNS = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "sequence_length", "step_id"]
+COLUMNS = ["start", "length", "doc_tokens", "sequence_id", "offset", "sequence_length", "step_id"]
 
 
 def tokenizer(ranks: bytes) -> Callable[[str], list[int]]:
@@ -130,16 +130,15 @@ def packed(
     documents: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col: str = "text",
     tiers: tuple[int, ...] = TIERS, step_tokens: int = 65_536, buffer_tokens: int = 2_000_000,
 ) -> DataFrame:
-    """One row per piece: (doc_id, start, length) of a document and its place (sequence_id, offset).
+    """One row per piece: (doc_id, start, length) of a document, its place (sequence_id, offset) and its token ``ids``.
 
     A document's tokens are those of its text (none for a null text), then id 0.  Every token lies in
     exactly one piece.  Sequences are exactly as long as their tier but for one of each task, which is padded.
-    ``ids_crc32`` is the checksum of the piece's ids as little-endian 32-bit numbers.
     Repeated rows are packed as often as they occur.
     """
     with open(os.path.join(tokenizer_dir, RANKS_FILE), "rb") as file:
         ranks = file.read()
-    schema = StructType([StructField("doc_id", documents.schema[id_col].dataType), *(StructField(c, LongType()) for c in COLUMNS)])
+    schema = StructType([StructField("doc_id", documents.schema[id_col].dataType), *(StructField(c, LongType()) for c in COLUMNS), StructField("ids", ArrayType(IntegerType()))])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, packer = tokenizer(ranks), Packer(tiers, step_tokens)
@@ -152,13 +151,14 @@ def packed(
             nonlocal made, steps, held, fresh, docs
             sequences = packer.pack(fresh, last)
             dealt = packer.steps(sequences)
-            ids, rows = [], []
+            ids, rows, parts = [], [], [np.empty(0, "<u4")]
             for (size, pieces), step in zip(sequences, dealt, strict=True):
                 at = 0
                 for doc, start, length in pieces:
                     doc_id, tokens = docs[doc]
                     ids.append(doc_id)
-                    rows.append((start, length, zlib.crc32(tokens[start : start + length]), len(tokens), base + made, at, size, base + steps + step))
+                    parts.append(tokens[start : start + length])
+                    rows.append((start, length, len(tokens), base + made, at, size, base + steps + step))
                     at += length
                 made += 1
             steps += max(dealt, default=-1) + 1
@@ -167,7 +167,9 @@ def packed(
             fresh, held = [], 0
             table = np.array(rows, np.int64).reshape(-1, len(COLUMNS))
             id_type = schema_type
-            return pa.RecordBatch.from_arrays([pa.array(ids, id_type), *(pa.array(c) for c in table.T.copy())], ["doc_id", *COLUMNS])
+            ends = np.cumsum([len(p) for p in parts], dtype=np.int32)
+            pieces = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).astype(np.int32)))
+            return pa.RecordBatch.from_arrays([pa.array(ids, id_type), *(pa.array(c) for c in table.T.copy()), pieces], schema.fieldNames())
 
         schema_type = None
         for batch in batches:
@@ -183,3 +185,18 @@ def packed(
             yield flush(True)
 
     return map_batches(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), work, schema)
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``ids_crc32``, the checksum of the ids as little-endian 32-bit numbers, in place of ``ids``."""
+    rest = [c for c in pieces.columns if c != "ids"]
+    schema = StructType([*(pieces.schema[c] for c in rest), StructField("ids_crc32", LongType())])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(len(rest))
+            values, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), ids.offsets.to_pylist()
+            sums = [zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sums, pa.int64())], schema.fieldNames())
+
+    return map_batches(pieces.select(*rest, "ids"), work, schema)

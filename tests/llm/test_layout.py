@@ -20,7 +20,9 @@ def test_every_token_lies_in_one_piece(spark):
     folder = os.environ["TOKENIZER_DIR"]
     texts = {i: words(i, random.Random(i).randint(1, 900)) for i in range(60)} | {70: "a<|endoftext|>b", 71: "x" * 20_000}
     df = documents(spark, texts)
-    rows = packing.packed(df, folder, buffer_tokens=20_000).collect()
+    made = packing.packed(df, folder, buffer_tokens=20_000)
+    rows = made.collect()
+    sums = {(r.doc_id, r.start, r.length): r.ids_crc32 for r in packing.with_checksums(made).collect()}
     coder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -30,7 +32,8 @@ def test_every_token_lies_in_one_piece(spark):
         ids = np.array([*coder.encode(d.text or "", add_special_tokens=False).ids, 0], "<u4")
         covered = Counter()
         for r in pieces[d.doc_id]:
-            assert r.doc_tokens == len(ids) and r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
+            assert r.doc_tokens == len(ids) and r.ids == ids[r.start : r.start + r.length].tolist()
+            assert sums[r.doc_id, r.start, r.length] == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
             covered.update(range(r.start, r.start + r.length))
         assert covered == dict.fromkeys(range(len(ids)), 2 if d.doc_id == 904 else 1)
     padded = 0
