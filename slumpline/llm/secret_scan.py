@@ -25,11 +25,13 @@ FIXED = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 ASSIGN_WORDS = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
-CONTEXT_WORDS = re.compile(r"pwd|passphrase|credential|private_?key|auth|bearer|login|pass\b", re.IGNORECASE | re.ASCII)
+CONTEXT_WORDS = re.compile(r"pwd|pass|credential|auth|bearer|login|secret|token|(?:api|private|access)[_-]?key", re.IGNORECASE | re.ASCII)
 CONTEXT = re.compile(
-    r"""\b(?:\w*_)?(?:pwd|pass|passphrase|credentials?|private_?key|auth|bearer|login)["']?\x20*(?:[:=]\x20*|(?<=bearer)\x20+)["']?([!-~]{6,128})""",
+    r"""(?:\b(?:\w*_)?(?:pwd|pass|passphrase|credentials?|auth|bearer|login)|password|passwd|secret|token|(?:api|private|access|secret)[_-]?key)"""
+    r"""["']?\x20*(?:[:=]\x20*|(?<=bearer)\x20+)(["']?)([!-~]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
+CLOSING = {q: re.compile(rf"(?<!\\){q}(?=[,;:.)\]}}>]|$)") for q in "\"'"}
 
 # Common in passwords and placeholders, the most frequent first.
 WORDS = (
@@ -52,19 +54,27 @@ def _charset_bits(c: str) -> float:
     return math.log2(10 if c.isdigit() else 26 if c.isalpha() else 33)
 
 
-def _run(value: str, at: int, follows) -> int:
-    """The end of the run from ``at`` in which each character follows the one before."""
-    end = at + 1
-    while end < len(value) and follows(value[end - 1], value[end]):
-        end += 1
-    return end
+def _runs(value: str, follows) -> list[int]:
+    """For each position, the end of the run from there in which each character follows the one before."""
+    ends = list(range(1, len(value) + 1))
+    for at in range(len(value) - 2, -1, -1):
+        if follows(value[at], value[at + 1]):
+            ends[at] = ends[at + 1]
+    return ends
 
 
-def guess_bits(value: str) -> float:
-    """The logarithm (base 2) of the guesses that the cheapest segmentation of ``value`` takes."""
+def guess_bits(value: str, enough: float = math.inf) -> float:
+    """The logarithm (base 2) of the guesses that the cheapest segmentation of ``value`` takes.
+
+    Once it is sure to be ``enough`` or more, the rest of a long value isn't looked at, and a lower bound is returned.
+    """
     lower = value.lower()
     plain = lower.translate(SUBSTITUTES)
     best = [0.0, *[math.inf] * len(value)]
+    same = _runs(value, lambda a, b: a == b)
+    steps = [_runs(lower, lambda a, b, step=step: ord(b) - ord(a) == step and a.isalnum() and b.isalnum()) for step in (1, -1)]
+    keys = _runs(lower, lambda a, b: b in NEXT_KEYS.get(a, ()))
+    far = 0
     for at in range(len(value)):
         found = [(at + 1, _charset_bits(value[at]))]
         for end in range(at + 2, min(len(value), at + 12) + 1):
@@ -73,34 +83,46 @@ def guess_bits(value: str) -> float:
                 found.append((end, math.log2(rank + 1) + 1 + odd))
         if m := DATE.match(value, at):
             found.append((m.end(), math.log2(365 * 100) if m.end() - at > 4 else math.log2(100)))
-        if (end := _run(value, at, lambda a, b: a == b)) - at >= 3:
+        if (end := same[at]) - at >= 3:
             found.append((end, _charset_bits(value[at]) + math.log2(end - at)))
-        for step in (1, -1):
-            if (end := _run(lower, at, lambda a, b, step=step: ord(b) - ord(a) == step and a.isalnum() and b.isalnum())) - at >= 3:
+        for ends in steps:
+            if (end := ends[at]) - at >= 3:
                 found.append((end, 3 + math.log2(end - at)))
-        if (end := _run(lower, at, lambda a, b: b in NEXT_KEYS.get(a, ()))) - at >= 4:
+        if (end := keys[at]) - at >= 4:
             found.append((end, math.log2(len(NEXT_KEYS)) + 2.3 * (end - at - 1) / 2))
         for end, bits in found:
             best[end] = min(best[end], best[at] + bits + 0.5)  # half a bit for where the segment ends
+            far = max(far, end)
+        # Every segmentation has an end among the next positions reached so far.
+        if at % 16 == 15 and far - at <= 64 and (least := min(best[at + 1 : far + 1])) >= enough:
+            return least
     return best[-1]
 
 
 def secret_spans(text: str, least_bits: float = LEAST_BITS) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start; ends are exclusive.
 
-    Spans of the key formats are all kept.  A value in a credential context is added if it takes at least ``least_bits``
-    to guess and overlaps none of them.
+    Spans of the key formats are all kept.  A value in a credential context is added whole if it takes at least ``least_bits``
+    to guess, unless one of them covers it: key formats end at the first symbol, passwords don't.
     """
     out = []
     for kind, (pattern, group, least) in FIXED.items():
         if kind == "access" and "AKIA" not in text or kind == "assign" and not ASSIGN_WORDS.search(text):
             continue
         out += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    if CONTEXT_WORDS.search(text):
-        for m in CONTEXT.finditer(text):
-            start, end = m.start(1), m.start(1) + len(m[1].rstrip("\"'`,;.)>"))
-            if end - start >= 6 and all(end <= a or b <= start for _, a, b in out) and guess_bits(text[start:end]) >= least_bits:
-                out.append(("guess", start, end))
+    fixed, at = list(out), 0
+    while CONTEXT_WORDS.search(text, at) and (m := CONTEXT.search(text, at)):
+        start, end = m.span(2)
+        if m[1] and (close := CLOSING[m[1]].search(text, start, end)):
+            end = close.start()
+        else:
+            end = start + len(m[2].rstrip("\"'`,;.)>"))
+        at = start  # a value that is no secret may hold the next keyword
+        if any(a <= start and end <= b for _, a, b in fixed):
+            at = max(start, end)
+        elif end - start >= 6 and guess_bits(text[start:end], least_bits) >= least_bits:
+            out.append(("guess", start, end))
+            at = end
     return sorted(out, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
