@@ -1,7 +1,7 @@
 """Finding secrets in texts: known key formats, and values in a credential context that are hard to guess.
 
 Whether a value after "pwd:" or "login =" is a secret or a placeholder shows in how many guesses it takes.
-The value is segmented into common words, dates, repeated characters, alphabet and number runs,
+The value is segmented into common words (the most frequent ones of the collection itself), dates, repeated characters, alphabet and number runs,
 keyboard walks and spans that only brute force finds.  A dynamic program finds the cheapest segmentation.
 """
 
@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from slumpline.llm.common import map_batches
+from slumpline.llm.common import map_batches, text_bytes
 
 KINDS = ("assign", "access", "hex", "guess")
 FIXED = {
@@ -40,6 +41,10 @@ WORDS = (
     "sample demo your my the key token here none null true false insert placeholder redacted hidden"
 ).split()
 RANKS = {w: i + 1 for i, w in enumerate(WORDS)}
+MOST_WORDS = 50_000
+LONGEST_WORD = 20
+LEAST_DOCUMENTS = 5  # a word of fewer documents may be somebody's password
+PUNCTUATION = bytes.maketrans(b".,;:!?()\"'", b" " * 10)
 SUBSTITUTES = str.maketrans("@4310$5!7", "aaeiossit")
 KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 NEXT_KEYS = {
@@ -63,7 +68,31 @@ def _runs(value: str, follows) -> list[int]:
     return ends
 
 
-def guess_bits(value: str, enough: float = math.inf) -> float:
+def word_ranks(documents: DataFrame, text_col: str = "text", most: int = MOST_WORDS, least_documents: int = LEAST_DOCUMENTS) -> dict[str, int]:
+    """The ranks of ``WORDS`` and of the ``most`` words that the most documents have, from ``least_documents`` on."""
+    schema = StructType([StructField("word", StringType()), StructField("n", LongType())])
+
+    def told(counts: Counter[bytes]) -> pa.RecordBatch:
+        words = {w.decode(): n for w, n in counts.items() if w.isalpha() and 3 <= len(w) <= LONGEST_WORD}
+        return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], schema.fieldNames())
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
+        for batch in batches:
+            for text in text_bytes(batch.column(0)):
+                counts.update(set(text.lower().translate(PUNCTUATION).split()))
+                if len(counts) > 500_000:
+                    yield told(counts)
+                    counts.clear()
+        yield told(counts)
+
+    counts = map_batches(documents.select(F.col(text_col).alias("text")), work, schema).groupBy("word").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") >= least_documents).orderBy(F.desc("n"), "word").limit(most).collect()
+    ranks = {r.word: i + 1 for i, r in enumerate(found)}
+    return ranks | {w: min(i, ranks.get(w, i)) for w, i in RANKS.items()}
+
+
+def guess_bits(value: str, enough: float = math.inf, ranks: dict[str, int] = RANKS) -> float:
     """The logarithm (base 2) of the guesses that the cheapest segmentation of ``value`` takes.
 
     Once it is sure to be ``enough`` or more, the rest of a long value isn't looked at, and a lower bound is returned.
@@ -77,8 +106,8 @@ def guess_bits(value: str, enough: float = math.inf) -> float:
     far = 0
     for at in range(len(value)):
         found = [(at + 1, _charset_bits(value[at]))]
-        for end in range(at + 2, min(len(value), at + 12) + 1):
-            if rank := RANKS.get(plain[at:end]):
+        for end in range(at + 2, min(len(value), at + LONGEST_WORD) + 1):
+            if rank := ranks.get(plain[at:end]):
                 odd = sum(a != b for a, b in zip(value[at:end], plain[at:end], strict=True))
                 found.append((end, math.log2(rank + 1) + 1 + odd))
         if m := DATE.match(value, at):
@@ -99,7 +128,7 @@ def guess_bits(value: str, enough: float = math.inf) -> float:
     return best[-1]
 
 
-def secret_spans(text: str, least_bits: float = LEAST_BITS) -> list[tuple[str, int, int]]:
+def secret_spans(text: str, least_bits: float = LEAST_BITS, ranks: dict[str, int] = RANKS) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start; ends are exclusive.
 
     Spans of the key formats are all kept.  A value in a credential context is added whole if it takes at least ``least_bits``
@@ -120,7 +149,7 @@ def secret_spans(text: str, least_bits: float = LEAST_BITS) -> list[tuple[str, i
         at = start  # a value that is no secret may hold the next keyword
         if any(a <= start and end <= b for _, a, b in fixed):
             at = max(start, end)
-        elif end - start >= 6 and guess_bits(text[start:end], least_bits) >= least_bits:
+        elif end - start >= 6 and guess_bits(text[start:end], least_bits, ranks) >= least_bits:
             out.append(("guess", start, end))
             at = end
     return sorted(out, key=lambda s: (s[1], KINDS.index(s[0])))
@@ -130,11 +159,12 @@ def secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """(doc_id, found) per row: the spans of its text as an array of (kind, start, end); none for a null text."""
     span = StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
     schema = StructType([StructField("doc_id", documents.schema[id_col].dataType), StructField("found", ArrayType(span))])
+    ranks = word_ranks(documents, text_col)
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(t or "", least_bits)] for t in batch.column(1).to_pylist()]
+            found = [[{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(t or "", least_bits, ranks)] for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, spans)], ["doc_id", "found"])
 
     return map_batches(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), work, schema)
