@@ -1,8 +1,10 @@
 """Removing lines that an earlier document already has, exactly or within a few character edits.
 
-The search for similar lines is a segment-partition join.  A line is split into ``max_edits + 1`` segments.  If
-two lines are within ``max_edits`` edits, one segment of the one occurs unchanged in the other, at nearly the
-same position.  So each line is indexed by its length and segments, and probes the lengths up to ``max_edits`` shorter
+How many edits two lines may differ by grows with the length of the shorter one; very short lines must be equal.
+
+The search for similar lines is a segment-partition join.  A line that may differ by ``k`` edits is split into ``k + 1`` segments.  If
+two lines are within ``k`` edits, one segment of the one occurs unchanged in the other, at nearly the
+same position.  So each line is indexed by its length and segments, and probes the lengths up to ``k`` shorter
 with its own substrings at the positions that the edits allow.  Lines that meet are compared by banded edit distance.
 
 Everything is DataFrame functions.  Only hashes are shuffled until few lines are left.  A
@@ -21,46 +23,54 @@ from slumpline.session import cut_lineage
 AT = ["doc_id", "text_key", "line_no"]
 
 
-def document_lines(documents: DataFrame, id_col: str, text_col: str, least_chars: int) -> DataFrame:
-    """(doc_id, text_key, line_no, line, line_key) for the lines of at least ``least_chars`` characters."""
+def document_lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, text_key, line_no, line, line_key) for the lines that aren't blank."""
     lines = documents.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    return lines.where(F.char_length("line") >= least_chars).withColumn("line_key", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("line_key", F.xxhash64("line"))
+
+
+def allowed_edits(chars: Column, max_edits: int, chars_per_edit: int) -> Column:
+    """The edits by which a line of ``chars`` characters and one that isn't shorter may differ."""
+    return F.least(F.lit(max_edits), F.floor(chars / chars_per_edit).cast("int"))
 
 
-def segment_keys(line: str, max_edits: int) -> Column:
+def segment_keys(line: str, max_edits: int, chars_per_edit: int) -> Column:
     """The index and probe entries (key, probing) of a line, as an array.
 
     A key hashes the length of the indexed line, the segment's number and its characters.  The segments of
-    a line of ``n`` characters start at ``i * n // (max_edits + 1)``.  A line that is ``d`` longer probes segment ``i`` at
-    the offsets that leave at most ``i`` edits before it and ``max_edits - i`` behind.
+    a line of ``n`` characters that may differ by ``k`` edits start at ``i * n // (k + 1)``.  A line that is ``d`` longer probes
+    segment ``i`` at the offsets that leave at most ``i`` edits before it and ``k - i`` behind.
     """
-    parts = max_edits + 1
     n = F.char_length(line)
-    out = []
-    for d in range(parts):
-        size = n - d
-        for i in range(parts):
-            start = F.floor(size * i / parts).cast("int")
-            length = (F.floor(size * (i + 1) / parts) - F.floor(size * i / parts)).cast("int")
-            for off in range(-max_edits, max_edits + 1):
-                if abs(off) <= i and abs(d - off) <= max_edits - i:
-                    key = F.xxhash64(size, F.lit(i), F.substring(line, start + off + 1, length))
-                    out.append(F.struct(key.alias("key"), F.lit(not (d == 0 and off == 0)).alias("probing")))
-    return F.array(*out)
-
-
-def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2, least_chars: int = 40) -> DataFrame:
+    none = F.array().cast("array<struct<key:bigint,probing:boolean>>")
+    out = [none]
+    for edits in range(1, max_edits + 1):
+        parts = edits + 1
+        for d in range(parts):
+            size, keys = n - d, []
+            for i in range(parts):
+                start = F.floor(size * i / parts).cast("int")
+                length = (F.floor(size * (i + 1) / parts) - F.floor(size * i / parts)).cast("int")
+                for off in range(-edits, edits + 1):
+                    if abs(off) <= i and abs(d - off) <= edits - i:
+                        key = F.xxhash64(size, F.lit(i), F.substring(line, start + off + 1, length))
+                        keys.append(F.struct(key.alias("key"), F.lit(not (d == 0 and off == 0)).alias("probing")))
+            out.append(F.when(allowed_edits(size, max_edits, chars_per_edit) == edits, F.array(*keys)).otherwise(none))
+    return F.concat(*out)
+
+
+def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2, chars_per_edit: int = 20) -> DataFrame:
     """(doc_id, text_key, gone): the numbers of the lines that an earlier line repeats, for documents that have any.
 
     Lines are ordered by document id and position.  A line goes if any earlier one, itself gone
-    or not, is within ``max_edits`` edits of it.
+    or not, equals it or is within the allowed edits: one for each ``chars_per_edit`` characters of the shorter line, up to ``max_edits``.
     """
-    lines = document_lines(documents, id_col, text_col, least_chars)
+    lines = document_lines(documents, id_col, text_col)
     at = F.struct(*AT)
     firsts = lines.groupBy("line_key").agg(F.min(at).alias("first"), F.count("*").alias("n"))
 
     # Keys under which different lines meet.  A line's own entry counts for lines of its length, too.
-    entries = lines.select("line_key", F.explode(segment_keys("line", max_edits)).alias("entry")).select("line_key", "entry.key", "entry.probing")
+    entries = lines.select("line_key", F.explode(segment_keys("line", max_edits, chars_per_edit)).alias("entry")).select("line_key", "entry.key", "entry.probing")
     shared = entries.groupBy("key").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low < high")
     shared = sized(cut_lineage(shared.select("key")))
     members = cut_lineage(entries.join(shared, "key", "left_semi").distinct())
@@ -68,7 +78,7 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = texts.groupBy("line_key").agg(F.min(F.struct(*AT, "line")).alias("found"))
     full = members.join(texts, "line_key").select("key", "probing", "line_key", F.struct(*[F.col("found")[c].alias(c) for c in AT]).alias("first"), F.col("found.line").alias("line"))
     left, right = full.alias("l"), full.alias("r")
-    similar = F.levenshtein("l.line", "r.line", max_edits) >= 0
+    similar = F.levenshtein("l.line", "r.line", max_edits).between(0, allowed_edits(F.least(F.char_length("l.line"), F.char_length("r.line")), max_edits, chars_per_edit))
     earlier = (F.col("l.first") > F.col("r.first")) & ~(F.col("l.probing") & F.col("r.probing"))
     near = left.join(right, (F.col("l.key") == F.col("r.key")) & earlier & similar, "left_semi").select("line_key").distinct()
 
@@ -79,14 +89,14 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def without_repeated_lines(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2, least_chars: int = 40, counted: bool = False
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2, chars_per_edit: int = 20, counted: bool = False
 ) -> DataFrame:
     """``documents`` with repeated lines cut from the texts; with ``counted``, only id, text and ``n_lines_removed``.
 
-    Lines under ``least_chars`` characters stay.  Null and empty texts stay as they are.  Equal
+    Blank lines stay.  Null and empty texts stay as they are.  Equal
     rows count as one document: neither removes the other's lines.
     """
-    gone = repeated_lines(documents, id_col, text_col, max_edits, least_chars).withColumnRenamed("doc_id", "of")
+    gone = repeated_lines(documents, id_col, text_col, max_edits, chars_per_edit).withColumnRenamed("doc_id", "of")
     rows = documents.select(id_col, text_col) if counted else documents
     rows = rows.select(fields(rows, text_col), F.col(text_col).alias("text"))
     joined = rows.join(gone, F.col("row")[id_col].eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("text_key")), "left")

@@ -88,7 +88,7 @@ def _edits(a: str, b: str) -> int:
 
 def test_repeated_lines(spark):
     draw = random.Random(5)
-    lines = [words(i, 9)[:60] for i in range(12)]
+    lines = [words(i, 9)[:size] for i, size in enumerate([60, 60, 60, 60, 60, 42, 41, 40, 39, 30, 21, 20, 19, 12])]
     texts: dict[int, str | None] = {}
     for i in range(30):
         some = []
@@ -97,17 +97,16 @@ def test_repeated_lines(spark):
                 at = draw.randrange(len(line))
                 line = draw.choice([line[:at] + "é" + line[at:], line[:at] + line[at + 1 :], line[:at] + "X" + line[at + 1 :]])
             some.append(line)
-        texts[i] = "\n".join([*some, "short"])
+        texts[i] = "\n".join([*some, "short", "", " "])
     df = documents(spark, texts, odd=False)
     before: list[str] = []
     expected = {}
     for i, text in texts.items():
         kept = []
         for line in text.split("\n"):
-            if len(line) < 40 or all(_edits(line, b) > 2 for b in before):
+            if not line.strip() or all(_edits(line, b) > min(2, len(line) // 20, len(b) // 20) for b in before):
                 kept.append(line)
-            if len(line) >= 40:
-                before.append(line)
+            before.append(line)
         expected[i] = "\n".join(kept)
     assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(df).collect()} == expected
     assert any(expected[i] != texts[i] for i in texts)
