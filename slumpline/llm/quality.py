@@ -1,6 +1,6 @@
 """Quality rules: word statistics of each text, and lines that many documents of one host share.
 
-A line that a large share of a host's different texts carry is boilerplate (menus, notices, licence
+A line that several different texts of a host carry is boilerplate (menus, notices, licence
 lines).  It is removed, and a document that is little else is rejected.
 """
 
@@ -22,6 +22,7 @@ from slumpline.session import cut_lineage
 
 WINDOW_WORDS = 8
 LEAST_WORDS = 20
+LEAST_DOCUMENTS = 10  # of a host, with the same line
 MOST_REPEATED_PERCENT = 30
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -65,38 +66,29 @@ def word_statistics(text: bytes) -> tuple[int, int, int, int, int]:
     return len(words), chars, symbols, len(lines) - len(set(lines)), repeated_words(words)
 
 
-def common_lines(
-    documents: DataFrame, host_col: str = "source", text_col: str = "text", most_share: float = 0.1, least_documents: int = 20
-) -> DataFrame:
-    """(host, lines): per host, the keys of lines in more than ``most_share`` of its different texts.
+def common_lines(documents: DataFrame, host_col: str = "source", text_col: str = "text", least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """(host, text_key, lines): for each text that has any, the keys of its lines that ``least_documents`` texts of its host have.
 
-    Copies of a text count once, so a much-copied document doesn't turn into boilerplate.  A line also needs
-    ``least_documents`` texts.  A host has at most (mean lines of a text) / ``most_share`` such lines,
-    whatever its size.
+    Copies of a text count once, so a much-copied document doesn't turn into boilerplate.  ``text_key`` is Spark's hash of the text.
     """
     schema = StructType([StructField("host", StringType()), StructField("text_key", LongType()), StructField("lines", ArrayType(LongType()))])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = text_bytes(batch.column(1))
-            keys = [xxhash.xxh64_intdigest(t) - (1 << 63) for t in texts]
-            lines = [list({k for line in t.split(b"\n") if (k := line_key(line)) is not None}) for t in texts]
-            columns = [batch.column(0), pa.array(keys, pa.int64()), pa.array(lines, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
-
-    told = map_batches(documents.select(F.col(host_col).cast("string").alias("host"), F.col(text_col).alias("text")), work, schema)
-    # A null line stands for the text itself, so one pass counts texts and lines.
-    rows = told.select("host", "text_key", F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line")).distinct()
-    counts = rows.groupBy("host", "line").agg(F.count("*").alias("n"))
-    counts = cut_lineage(counts.where(F.col("line").isNull() | (F.col("n") >= least_documents)))
-    texts = counts.where("line IS NULL").select(F.col("host").alias("of"), F.col("n").alias("texts"))
-    found = counts.where("line IS NOT NULL").join(texts, F.col("host").eqNullSafe(F.col("of")))
-    return found.where(F.col("n") > most_share * F.col("texts")).groupBy("host").agg(F.collect_list("line").alias("lines"))
+            lines = [list({k for line in t.split(b"\n") if (k := line_key(line)) is not None}) for t in text_bytes(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(lines, pa.list_(pa.int64()))], schema.fieldNames())
+
+    given = documents.select(F.col(host_col).cast("string").alias("host"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    rows = map_batches(given, work, schema).select("host", "text_key", F.explode("lines").alias("line"))
+    counts = rows.distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
+    common = sized(cut_lineage(counts.select(F.col("host").alias("of"), F.col("line").alias("common"))))
+    found = rows.join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")), "left_semi")
+    return found.groupBy("host", "text_key").agg(F.collect_set("line").alias("lines"))
 
 
 def judged(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-    most_share: float = 0.1, least_documents: int = 20, least_left: float = 0.3,
+    least_documents: int = LEAST_DOCUMENTS, least_left: float = 0.3,
 ) -> DataFrame:
     """One row per document: its id, the statistics, ``base_failed``, ``n_common_words``, ``kept`` and ``clean_text``.
 
@@ -104,12 +96,13 @@ def judged(
     windows.  ``clean_text`` lacks the lines common to its host; ``kept`` is also false when under ``least_left`` of the words
     are left.  A null text has no words, so it fails; rows with a null host form one host.
     """
-    return _judge(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(host_col).cast("string").alias("host")), documents, host_col, text_col, most_share, least_documents, least_left)
+    return _judge(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(host_col).cast("string").alias("host")), documents, host_col, text_col, least_documents, least_left)
 
 
-def _judge(rows: DataFrame, documents: DataFrame, host_col: str, text_col: str, most_share: float, least_documents: int, least_left: float) -> DataFrame:
+def _judge(rows: DataFrame, documents: DataFrame, host_col: str, text_col: str, least_documents: int, least_left: float) -> DataFrame:
     """``rows`` (its own columns, then text and host last) with the verdict's columns in place of text and host."""
-    common = cut_lineage(common_lines(documents, host_col, text_col, most_share, least_documents)).select(F.col("host").alias("of"), "lines")
+    common = cut_lineage(common_lines(documents, host_col, text_col, least_documents)).select(F.col("host").alias("of"), F.col("text_key").alias("of_text"), "lines")
+    same = F.col("host").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("of_text"))
     own = rows.schema.fields[:-2]
     schema = StructType([
         *own, *(StructField(c, LongType()) for c in STATISTICS), StructField("base_failed", BooleanType()),
@@ -135,14 +128,14 @@ def _judge(rows: DataFrame, documents: DataFrame, host_col: str, text_col: str,
                 made[-1] = pc.cast(made[-1], pa.string())
                 yield pa.RecordBatch.from_arrays([*batch.columns[:k], *made], schema.fieldNames())
 
-    return map_batches(rows.join(sized(common), F.col("host").eqNullSafe(F.col("of")), "left").drop("of"), work, schema)
+    return map_batches(rows.join(sized(common), same, "left").drop("of", "of_text"), work, schema)
 
 
 def without_poor_documents(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-    most_share: float = 0.1, least_documents: int = 20, least_left: float = 0.3,
+    least_documents: int = LEAST_DOCUMENTS, least_left: float = 0.3,
 ) -> DataFrame:
     """The documents that ``judged`` keeps, common lines removed, with the columns of ``documents``."""
     rows = documents.select(fields(documents, text_col), F.col(text_col).alias("text"), F.col(host_col).cast("string").alias("host"))
-    found = _judge(rows, documents, host_col, text_col, most_share, least_documents, least_left).where("kept")
+    found = _judge(rows, documents, host_col, text_col, least_documents, least_left).where("kept")
     return unpacked(found, documents.columns, **{text_col: F.col("clean_text")})
