@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slumpline.llm import chunk_dedup, hamming_search, line_dedup, mixing, packing, quality, secret_scan, sharding, simhash, toxicity
+from slumpline.llm import chunk_dedup, hamming_search, line_dedup, mixing, packing, quality, secret_scan, sharding, shingle_join, simhash, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,8 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the lines that an earlier one has, exactly or within two edits."""
     return line_dedup.without_repeated_lines(_table(spark, base_dir, "documents"), counted=True)
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of each document whose three-word shingles are at least nine tenths the same."""
+    return shingle_join.near_copies(_table(spark, base_dir, "documents"), shingle_words=3, percent=90)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from slumpline.llm import chunk_dedup, line_dedup, mixing, packing, quality, secret_scan, sharding, simhash
+from slumpline.llm import chunk_dedup, line_dedup, mixing, packing, quality, secret_scan, sharding, shingle_join, simhash
 from tests.llm.rows import documents, words
 
 NAMES = ["row", "of", "gone", "text_key", "host", "lines", "line", "first", "root", "tokens", "mark", "place", "fingerprint", "kept_key", "size", "found", "with.dot"]
@@ -28,7 +28,7 @@ def test_filters_keep_all_columns(crowded, stage):
     assert rows and all(list(r)[-len(NAMES) :] == list(range(len(NAMES))) for r in rows)
 
 
-@pytest.mark.parametrize("job", [chunk_dedup.without_repeated_passages, quality.judged, secret_scan.secrets, sharding.sharded, simhash.near_duplicates, mixing.mixed])
+@pytest.mark.parametrize("job", [chunk_dedup.without_repeated_passages, quality.judged, secret_scan.secrets, sharding.sharded, simhash.near_duplicates, shingle_join.near_copies, mixing.mixed])
 def test_reports_ignore_other_columns(crowded, job):
     assert job(crowded).count() >= crowded.count()
 
