@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slumpline.llm import chunk_dedup, hamming_search, line_dedup, mixing, packing, quality, secret_scan, sharding, shingle_join, simhash, toxicity
+from slumpline.llm import chunk_dedup, hamming_search, line_dedup, mixing, packing, quality, secret_scan, sharding, shingle_join, simhash, toxicity, whitening
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,15 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of each document whose three-word shingles are at least nine tenths the same."""
     return shingle_join.near_copies(_table(spark, base_dir, "documents"), shingle_words=3, percent=90)
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding along the 32 leading components of all embeddings, in standard deviations, one row per component."""
+    rows = whitening.usable_vectors(_table(spark, base_dir, "embeddings"))
+    fit = whitening.fitted(rows)
+    shares = [] if fit is None or not fit.total_variance else (fit.variances / fit.total_variance).tolist()
+    found = whitening.whitened(rows, fit).select("vec_id", "square_deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return found.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n if fit else 0).cast("long").alias("n"), F.col("square_deviation").alias("deviation"), "whitened",
+        F.lit(shares).cast("array<double>")[F.col("place")].alias("explained"), F.lit(fit.identity_error if fit else 0.0).alias("identity_error"),
+    )

@@ -223,7 +223,7 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     marked = cut_lineage(marked_documents(documents, id_col, text_col, shingle_words, percent))
     keys = marked.where("set_id IS NOT NULL").select("set_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key", "low")
-    edges = keys.join(sized(cut_lineage(shared)), "key").select(F.col("set_id").alias("a"), F.col("low").alias("b"))
+    edges = keys.join(shared, "key").select(F.col("set_id").alias("a"), F.col("low").alias("b"))
     blocks = connected_components(edges)
     blocks = cut_lineage(blocks.unionByName(blocks.select(F.col("component").alias("node"), "component")).distinct())
 
