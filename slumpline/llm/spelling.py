@@ -27,7 +27,7 @@ from slumpline.session import cut_lineage
 WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")  # a to z and U+00C0 to U+00FF
 AXES = 32  # letters beyond z share the last ones; that never makes two words look farther apart
 AXIS = np.array([c - 97 if 97 <= c < 123 else 26 + c % (AXES - 26) for c in range(256)], np.uint8)
-LEAF_WORDS = 16
+LEAF_WORDS = 32
 LOOKUPS_AT_ONCE = 20_000
 CELLS_AT_ONCE = 1 << 23
 
@@ -59,14 +59,19 @@ def letter_counts(words: list[str]) -> np.ndarray:
 
 
 class LetterTree:
-    """A K-d tree over letter counts.  Its leaves are regions that cover all points, also those it wasn't built from."""
+    """A K-d tree over letter counts.
 
-    def __init__(self, points: np.ndarray, leaf_size: float):
+    Its leaves are regions that cover all points, also those it wasn't built from; with ``tight``, boxes around its own points only.
+    """
+
+    def __init__(self, points: np.ndarray, leaf_size: float, tight: bool = False):
         self.low, self.high, self.split, self.leaves = [np.zeros(AXES, np.int16)], [np.full(AXES, 1 << 14, np.int16)], {}, {}
         todo = [(0, np.arange(len(points)))]
         while todo:
             node, own = todo.pop()
             some = points[own]
+            if tight:
+                self.low[node], self.high[node] = some.min(axis=0), some.max(axis=0)
             spread = some.max(axis=0) - some.min(axis=0) if len(own) > leaf_size else np.zeros(1)
             if not spread.max():
                 self.leaves[node] = own
@@ -97,12 +102,19 @@ class LetterTree:
                 todo += [(child, own) for child in self.split[node]]
 
 
-def one_edit(a: str, b: str) -> bool:
-    """Whether exactly one inserted, deleted or replaced letter turns ``a`` into ``b``."""
-    if len(a) > len(b):
-        a, b = b, a
-    at = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
-    return a != b and (a[at + 1 :] == b[at + 1 :] if len(a) == len(b) else a[at:] == b[at + 1 :])
+def spelt(words: list[str]) -> np.ndarray:
+    """The letters of words of one length, a row for each."""
+    return np.frombuffer("".join(words).encode("latin-1"), np.uint8).reshape(len(words), -1)
+
+
+def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether exactly one inserted, deleted or replaced letter turns a row of ``a`` into that of ``b``."""
+    if a.shape[1] == b.shape[1]:
+        return (a != b).sum(axis=1) == 1
+    short, long = (a, b) if a.shape[1] < b.shape[1] else (b, a)
+    before = np.logical_and.accumulate(short == long[:, :-1], axis=1).sum(axis=1)
+    behind = np.logical_and.accumulate((short == long[:, 1:])[:, ::-1], axis=1).sum(axis=1)
+    return before + behind >= short.shape[1]
 
 
 def _cells(words: DataFrame, most_words: int, sample_rows: int) -> dict[int, LetterTree]:
@@ -119,36 +131,35 @@ def _cells(words: DataFrame, most_words: int, sample_rows: int) -> dict[int, Let
 def _looked_up(rows: Iterator[tuple[str, int, bool]]) -> Iterator[tuple[str, int, int, str]]:
     """(word, variants, count and spelling of the best one) for the words of one cell, of which those indexed come first."""
     home: list[tuple[str, int]] = []
-    tree = points = None
+    tree = points = letters = None
     for indexed, some in groupby(rows, key=lambda r: r[2]):
         if indexed:
             home += [r[:2] for r in some]
             continue
         if tree is None:
-            if not home:
-                return
-            points = letter_counts([w for w, _ in home])
-            tree = LetterTree(points, LEAF_WORDS)
-        while queries := [r[:2] for _, r in zip(range(LOOKUPS_AT_ONCE), some, strict=False)]:
+            words = [w for w, _ in home]
+            points, letters = letter_counts(words), spelt(words)
+            tree = LetterTree(points, LEAF_WORDS, tight=True)
+        while queries := [r[0] for _, r in zip(range(LOOKUPS_AT_ONCE), some, strict=False)]:
             best: dict[str, tuple[int, int, str]] = {}
-            for same, radius in ((True, 2), (False, 1)):
-                asked = [w for w, _ in queries if (len(w) == len(home[0][0])) == same]
-                places = letter_counts(asked)
-                for leaf, near in tree.near(places, radius) if asked else ():
+            for length in set(map(len, queries)):
+                asked = [w for w in queries if len(w) == length]
+                places, own_letters, radius = letter_counts(asked), spelt(asked), 2 if length == letters.shape[1] else 1
+                for leaf, near in tree.near(places, radius):
                     members = tree.leaves[leaf]
                     step = max(1, CELLS_AT_ONCE // (AXES * len(members)))
                     for own in (near[at : at + step] for at in range(0, len(near), step)):
-                        close = np.abs(places[own][:, None] - points[members]).sum(axis=2) <= radius
-                        for i, j in zip(*(x.tolist() for x in np.nonzero(close)), strict=True):
-                            word, (other, n) = asked[own[i]], home[members[j]]
-                            if one_edit(word, other):
-                                count, less, spelling = best.get(word, (0, 0, ""))
-                                better = not count or (-n, other) < (less, spelling)
-                                best[word] = (count + 1, *((-n, other) if better else (less, spelling)))
+                        i, j = np.nonzero(np.abs(places[own][:, None] - points[members]).sum(axis=2) <= radius)
+                        i, j = own[i], members[j]
+                        right = one_edit(own_letters[i], letters[j])
+                        for word, (other, n) in zip((asked[x] for x in i[right]), (home[x] for x in j[right]), strict=True):
+                            count, less, spelling = best.get(word, (0, 0, ""))
+                            better = not count or (-n, other) < (less, spelling)
+                            best[word] = (count + 1, *((-n, other) if better else (less, spelling)))
             yield from ((word, count, -less, spelling) for word, (count, less, spelling) in best.items())
 
 
-def variants(words: DataFrame, most_words: int = 10_000, sample_rows: int = 1 << 16) -> DataFrame:
+def variants(words: DataFrame, most_words: int = 50_000, sample_rows: int = 1 << 16) -> DataFrame:
     """(word, n_near, near_n, near): how many other words are one edit away, and the most frequent of them (ties: the first in code-point order).
 
     ``words`` has ``word`` and ``n``, each word once.  Cells that hold more than ``most_words`` words are shared among several tasks.

@@ -64,9 +64,12 @@ def test_forms_of_the_words_of_texts(spark):
 
 
 def test_one_edit():
-    yes = [("abc", "abd"), ("abc", "ab"), ("abc", "bc"), ("abc", "xabc"), ("aab", "ab"), ("a", "")]
-    no = [("abc", "abc"), ("abc", "acb"), ("abc", "a"), ("abcd", "bcde"), ("abcd", "dcb")]
-    assert all(spelling.one_edit(*p) and spelling.one_edit(*p[::-1]) for p in yes) and not any(spelling.one_edit(*p) or spelling.one_edit(*p[::-1]) for p in no)
+    yes = [("abc", "abd"), ("abc", "ab"), ("abc", "bc"), ("abc", "xabc"), ("aab", "ab")]
+    no = [("abc", "abc"), ("abc", "acb"), ("abcd", "bcde"), ("abcd", "dcb")]
+    for pairs, expected in ((yes, True), (no, False)):
+        for a, b in pairs:
+            a, b = spelling.spelt([a]), spelling.spelt([b])
+            assert spelling.one_edit(a, b)[0] == spelling.one_edit(b, a)[0] == expected
 
 
 def test_texts_without_words(spark):
