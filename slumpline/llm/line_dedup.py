@@ -34,29 +34,26 @@ def allowed_edits(chars: Column, max_edits: int, chars_per_edit: int) -> Column:
     return F.least(F.lit(max_edits), F.floor(chars / chars_per_edit).cast("int"))
 
 
-def segment_keys(line: str, max_edits: int, chars_per_edit: int) -> Column:
-    """The index and probe entries (key, probing) of a line, as an array.
+def segment_entries(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+    """(line_key, key, probing): the index and probe entries of each line.
 
     A key hashes the length of the indexed line, the segment's number and its characters.  The segments of
     a line of ``n`` characters that may differ by ``k`` edits start at ``i * n // (k + 1)``.  A line that is ``d`` longer probes
     segment ``i`` at the offsets that leave at most ``i`` edits before it and ``k - i`` behind.
     """
-    n = F.char_length(line)
-    none = F.array().cast("array<struct<key:bigint,probing:boolean>>")
-    out = [none]
-    for edits in range(1, max_edits + 1):
-        parts = edits + 1
-        for d in range(parts):
-            size, keys = n - d, []
-            for i in range(parts):
-                start = F.floor(size * i / parts).cast("int")
-                length = (F.floor(size * (i + 1) / parts) - F.floor(size * i / parts)).cast("int")
-                for off in range(-edits, edits + 1):
-                    if abs(off) <= i and abs(d - off) <= edits - i:
-                        key = F.xxhash64(size, F.lit(i), F.substring(line, start + off + 1, length))
-                        keys.append(F.struct(key.alias("key"), F.lit(not (d == 0 and off == 0)).alias("probing")))
-            out.append(F.when(allowed_edits(size, max_edits, chars_per_edit) == edits, F.array(*keys)).otherwise(none))
-    return F.concat(*out)
+    places = [
+        F.struct(*[F.lit(v).alias(name) for name, v in (("edits", k), ("longer", d), ("part", i), ("moved", off))])
+        for k in range(1, max_edits + 1) for d in range(k + 1) for i in range(k + 1) for off in range(-k, k + 1)
+        if abs(off) <= i and abs(d - off) <= k - i
+    ]
+    # One row for each place keeps the generated code small; as one large expression it wouldn't be compiled to machine code.
+    # In lines of one byte per character, segments are cut from the bytes, which needs no count of the characters before them.
+    rows = lines.select("line_key", "line", F.char_length("line").alias("chars"), F.explode(F.array(*places)).alias("at"))
+    rows = rows.where(f"least({max_edits}, (chars - at.longer) div {chars_per_edit}) = at.edits")
+    size, first = "(chars - at.longer)", "int((chars - at.longer) * at.part div (at.edits + 1))"
+    span = f"{first} + at.moved + 1, int({size} * (at.part + 1) div (at.edits + 1)) - {first}"
+    key = f"if(octet_length(line) = chars, xxhash64({size}, at.part, substring(binary(line), {span})), xxhash64({size}, at.part, substring(line, {span})))"
+    return rows.selectExpr("line_key", f"{key} AS key", "at.longer != 0 OR at.moved != 0 AS probing")
 
 
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2, chars_per_edit: int = 20) -> DataFrame:
@@ -70,7 +67,7 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     firsts = lines.groupBy("line_key").agg(F.min(at).alias("first"), F.count("*").alias("n"))
 
     # Keys under which different lines meet.  A line's own entry counts for lines of its length, too.
-    entries = lines.select("line_key", F.explode(segment_keys("line", max_edits, chars_per_edit)).alias("entry")).select("line_key", "entry.key", "entry.probing")
+    entries = segment_entries(lines, max_edits, chars_per_edit)
     shared = entries.groupBy("key").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low < high")
     shared = sized(cut_lineage(shared.select("key")))
     members = cut_lineage(entries.join(shared, "key", "left_semi").distinct())
