@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slumpline.functions.text import clean, key, key_or_null, leading_number
+from slumpline.functions.text import clean, key, leading_number
 from slumpline.operators import common as C
 from slumpline.operators import load as LD
 from slumpline.operators import materials as MA
@@ -96,11 +96,18 @@ def sheet_material_rows(sheet_rows: DataFrame, catalog_plants: DataFrame) -> Dat
 
 
 def not_staged(incoming: DataFrame, staged: DataFrame, columns: list[str]) -> DataFrame:
-    """Incoming rows whose key (trimmed, case-insensitive ``columns``) is not staged yet."""
+    """Incoming rows whose key (trimmed, case-insensitive ``columns``) is not staged yet; blank and null keys are the same."""
     keys = [f"_k{i}" for i in range(len(columns))]
-    have = staged.select("tenant", *[key_or_null(F.col(c)).alias(k) for c, k in zip(columns, keys)]).dropna().distinct()
-    mine = incoming.select("*", *[key_or_null(F.col(c)).alias(k) for c, k in zip(columns, keys)])
-    return mine.join(have, ["tenant", *keys], "left_anti").drop(*keys)
+    named = [F.coalesce(key(F.col(c)), F.lit("")).alias(k) for c, k in zip(columns, keys)]
+    return incoming.select("*", *named).join(staged.select("tenant", *named).distinct(), ["tenant", *keys], "left_anti").drop(*keys)
+
+
+def append_missing(staged: DataFrame, incoming: DataFrame, columns: list[str], order: list[str]) -> DataFrame:
+    """``incoming`` rows to append to ``staged``: those not staged yet, ``seq`` continuing after the maximum in ``order``.
+
+    Rows of one key that come in together all stay.  A second run appends nothing.
+    """
+    return append_rows(staged, not_staged(incoming, staged, columns), order)
 
 
 def stage_sources(
@@ -109,7 +116,7 @@ def stage_sources(
 ) -> tuple[DataFrame, DataFrame]:
     """Staged materials and mix lines with the uploaded sheets and XML items appended where new."""
     corrected = SH.patch_cells(sheet_rows, cell_patches).drop("patched_cells")
-    sheet_mats = not_staged(sheet_material_rows(corrected, catalog_plants), staged_materials, ["plant_name", "item_code"])
+    sheet_mats = sheet_material_rows(corrected, catalog_plants)
     xml_mats = XML.stage_xml_materials(xml_items, staged_materials, catalog_plants).select(
         "tenant", F.lit("xml").alias("source_file"), F.col("id").alias("row_num"), "plant_name", "item_code", "trade_name",
         "family_material_type_name", "specific_gravity", "cost", "cost_unit_name", "moisture_pct",
@@ -117,7 +124,7 @@ def stage_sources(
     new_mats = align(sheet_mats, sheet_mats.unionByName(xml_mats, allowMissingColumns=True)).unionByName(
         align(xml_mats, sheet_mats.unionByName(xml_mats, allowMissingColumns=True))
     )
-    new_mats = append_rows(staged_materials, new_mats, ["tenant", "source_file", "row_num", "plant_name"])
+    new_mats = append_missing(staged_materials, new_mats, ["plant_name", "item_code"], ["tenant", "source_file", "row_num", "plant_name"])
     materials = staged_materials.unionByName(align(new_mats, staged_materials))
 
     sheet_lines = sheet_mix_rows(corrected).withColumn("_line", F.col("slot").cast("long"))
@@ -128,8 +135,7 @@ def stage_sources(
         "sort_number",
     )
     both = sheet_lines.unionByName(xml_lines, allowMissingColumns=True)
-    fresh = not_staged(both, mix_lines, ["plant_code", "mix_code"])
-    new_lines = append_rows(mix_lines, fresh, ["tenant", "source_file", "row_num", "plant_code", "_line"])
+    new_lines = append_missing(mix_lines, both, ["plant_code", "mix_code"], ["tenant", "source_file", "row_num", "plant_code", "_line"])
     lines = mix_lines.unionByName(align(new_lines, mix_lines))
     # Each is a stored-table scan plus rows already checkpointed when numbered: small plans, no further cut.
     return materials, lines

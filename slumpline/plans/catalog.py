@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slumpline.functions.text import key
 from slumpline.operators import common as C
+from slumpline.operators import cost_history as CH
 from slumpline.operators import load as LD
 from slumpline.operators import maintenance as MT
 from slumpline.sources.tables import Tables
@@ -151,6 +152,33 @@ def load_materials(spark: SparkSession, base_dir: str) -> DataFrame:
     return LD.load_materials(cleaned, t.catalog_materials, t.catalog_plants, t.material_types, t.tenant_settings)
 
 
+def _cost_history(t: Tables, new_materials: DataFrame | None = None) -> DataFrame:
+    """The catalog's cost periods after the staged costs, and those of ``new_materials``, take force on the load date."""
+    sites = t.catalog_materials.groupBy("material_id").agg(F.min("plant_id").alias("plant_id"))
+    changes = LD.update_material_costs(t.staged_materials, t.catalog_materials, t.catalog_plants).join(sites, "material_id")
+    costs = changes.select("material_id", "plant_id", F.col("new_cost").alias("cost"))
+    if new_materials is not None:
+        costs = costs.unionByName(new_materials.select("material_id", "plant_id", "cost"))
+    return CH.recorded(CH.opened(t.catalog_materials, LD.DEFAULT_AS_OF), costs, LD.DEFAULT_AS_OF)
+
+
+def material_cost_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost periods of all materials after a load, at the plants that yards are folded into."""
+    t = Tables(spark, base_dir)
+    history = _cost_history(t, load_materials(spark, base_dir))
+    return CH.moved(history, MT.fold_yards_into_plants(t.catalog_plants, t.catalog_materials))
+
+
+def ticket_material_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The material behind each weighed ticket line and its cost on the day of the ticket."""
+    t = Tables(spark, base_dir)
+    sites = C.plant_by_code(t.catalog_plants).select("tenant", F.col("_code_key").alias("_pk"), "plant_id")
+    used = LD.resolve_recipe_materials(t.catalog_materials, t.catalog_plants, allow_inactive=True).select("tenant", "plant_id", "_ik", "material_id")
+    lines = t.tickets.select("ticket_line_id", "tenant", "tkt_date", key("plant_code").alias("_pk"), key("const_prod_code").alias("_ik"))
+    found = lines.join(sites, ["tenant", "_pk"], "left").join(used, ["tenant", "plant_id", "_ik"], "left")
+    return CH.with_cost_on(found, _cost_history(t), "tkt_date").select("ticket_line_id", "tenant", "plant_id", "material_id", "tkt_date", "cost")
+
+
 def load_mixes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The new catalog mix table after loading the cleaned mix lines."""
     return _load_mixes_tables(spark, base_dir)["catalog_mixes"]

@@ -34,6 +34,18 @@ def test_new_seq_follows_source_order(spark):
     assert all(r.seq > 5 for r in out)
 
 
+def test_rows_of_unknown_plants_are_appended_once(spark):
+    staged = spark.createDataFrame([(5, "a", "North", "x1")], "seq long, tenant string, plant string, code string")
+    incoming = spark.createDataFrame(
+        [("a", None, "x1"), ("a", None, "x1"), ("a", " NORTH ", "X1"), ("b", "North", "x1"), ("a", " ", None)], "tenant string, plant string, code string"
+    )
+    new = MG.append_missing(staged, incoming, ["plant", "code"], ["tenant", "plant", "code"])
+    assert sorted((r.tenant, r.plant or "", r.code or "") for r in new.collect()) == [("a", "", "x1"), ("a", "", "x1"), ("a", " ", ""), ("b", "North", "x1")]
+    assert min(r.seq for r in new.collect()) > 5
+    both = staged.unionByName(new.select(*staged.columns))
+    assert MG.append_missing(both, incoming, ["plant", "code"], ["tenant"]).count() == 0
+
+
 def test_run_migration_summary_covers_every_tenant_and_step(spark, small_dir):
     t = Tables(spark, small_dir)
     results = MG.run_migration({name: getattr(t, name) for name in TABLES})
