@@ -9,26 +9,74 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slumpline.functions.text import key
+from slumpline.session import cut_lineage
 
 
-def delete_orphans(items: DataFrame, catalog_materials: DataFrame, catalog_mixes: DataFrame) -> DataFrame:
-    """Shared items (tenant, item_code, kind) that no catalog material code or mix name uses."""
-    used = (
-        catalog_materials.select("tenant", key("item_code").alias("_k"))
-        .unionByName(catalog_mixes.filter(F.col("name").isNotNull()).select("tenant", key("name").alias("_k")))
-        .distinct()
-    )
-    return items.withColumn("_k", key("item_code")).join(used, ["tenant", "_k"], "left_anti").drop("_k")
+RECORD = ["kind", "tenant", "key"]
+
 
+def unreachable(records: DataFrame, uses: DataFrame) -> DataFrame:
+    """(kind, tenant, key) of the records that nothing in use leads to.
 
-def delete_empty_specs(specs: DataFrame) -> DataFrame:
-    """Spec rows that carry a measure and at least one value (untyped and empty points removed)."""
-    has_value = F.col("min_value").isNotNull() | F.col("max_value").isNotNull()
-    return specs.filter(F.col("measure").isNotNull() & has_value)
+    ``records`` has kind, tenant, key and ``root``, true for those in use by themselves; ``uses`` has a record's kind, tenant and key
+    with the ``used_kind`` and ``used_key`` of one it needs.  Use is passed on from the roots over any number of steps, so
+    what only orphans need is an orphan too, and so are records that only need each other.
+    """
+    tenant = F.coalesce("tenant", F.lit("")).alias("tenant")
+    links = cut_lineage(uses.select("kind", tenant, "key", "used_kind", "used_key").distinct())
+    nodes = records.select("kind", tenant, "key", F.col("tenant").alias("_given"), "root")
+    reached = latest = cut_lineage(nodes.where("root").select(*RECORD).distinct())
+    while not latest.isEmpty():
+        needed = links.join(latest, RECORD, "left_semi").select(F.col("used_kind").alias("kind"), "tenant", F.col("used_key").alias("key")).distinct()
+        latest = cut_lineage(needed.join(reached, RECORD, "left_anti"))
+        reached = reached.unionByName(latest)
+    return nodes.where("NOT root").join(reached, RECORD, "left_anti").select("kind", F.col("_given").alias("tenant"), "key").distinct()
+
+
+def delete_orphans(
+    items: DataFrame, specs: DataFrame, catalog_materials: DataFrame, catalog_mixes: DataFrame, mix_keys: DataFrame, terms: DataFrame | None = None
+) -> DataFrame:
+    """(kind, tenant, key) of catalog records to remove: items, measurements, data points and shared texts.
+
+    An item stays while a material's item code or a mix's name uses it.  A measurement stays if it has a type and a value and
+    its mix (in ``mix_keys``: tenant, plant and mix code as keys) exists; a data point (a mix's age) stays while it has a measurement.  ``terms`` are
+    shared texts (tenant, value), which stay while an item that stays, a material or a mix has them.
+    """
+    def used_by(rows: DataFrame, kind: str, own: str, column: str, used_kind: str) -> DataFrame:
+        found = rows.select(F.lit(kind).alias("kind"), "tenant", key(own).alias("key"), F.lit(used_kind).alias("used_kind"), key(column).alias("used_key"))
+        return found.where("used_key != ''")
+
+    def nodes(rows: DataFrame, kind: str, own: str, root: Column) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), "tenant", F.coalesce(key(own), F.lit("")).alias("key"), root.alias("root"))
+
+    age = F.coalesce(F.col("age").cast("string"), F.lit("any"))
+    plant, mix = F.coalesce(key("plant_code"), F.lit("")), F.coalesce(key("mix_code"), F.lit(""))
+    known = mix_keys.select("tenant", F.col("_pk"), F.col("_mk"), F.lit(True).alias("_known")).distinct()
+    measured = specs.select("tenant", plant.alias("_pk"), mix.alias("_mk"), "measure", "min_value", "max_value", age.alias("_age")).join(known, ["tenant", "_pk", "_mk"], "left")
+    point = F.concat_ws("/", "_pk", "_mk", "_age")
+    sound = F.col("_known").isNotNull() & F.col("measure").isNotNull() & F.coalesce("min_value", "max_value").isNotNull()
+    measured = measured.select(
+        "tenant", point.alias("point"), F.concat_ws("/", point, F.coalesce(F.col("measure").cast("string"), F.lit("untyped"))).alias("measurement"), sound.alias("sound")
+    )
+    measured = measured.groupBy("tenant", "point", "measurement").agg(F.bool_or("sound").alias("sound"))
+    no, yes = F.lit(False), F.lit(True)
+    records = nodes(items, "item", "item_code", no).unionByName(nodes(catalog_materials, "material", "item_code", yes)).unionByName(nodes(catalog_mixes.where("name IS NOT NULL"), "mix", "name", yes))
+    records = records.unionByName(nodes(measured, "measurement", "measurement", F.col("sound"))).unionByName(nodes(measured, "data point", "point", no))
+    uses = used_by(catalog_materials, "material", "item_code", "item_code", "item").unionByName(used_by(catalog_mixes, "mix", "name", "name", "item"))
+    uses = uses.unionByName(used_by(measured, "measurement", "measurement", "point", "data point"))
+    if terms is not None:
+        records = records.unionByName(nodes(terms, "text", "value", no))
+        for rows, kind, own, columns in (
+            (items, "item", "item_code", ("item_code", "description", "short_description")),
+            (catalog_materials, "material", "item_code", ("trade_name", "manufacturer", "panel_code")), (catalog_mixes, "mix", "name", ("name",)),
+        ):
+            for column in columns:
+                uses = uses.unionByName(used_by(rows, kind, own, column, "text"))
+    return unreachable(records, uses)
 
 
 def deactivate_unused_admixtures(catalog_materials: DataFrame, catalog_recipes: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from slumpline.operators import common as C
 from slumpline.operators import cost_history as CH
 from slumpline.operators import load as LD
 from slumpline.operators import maintenance as MT
+from slumpline.operators.mixes import catalog_mix_keys
 from slumpline.sources.tables import Tables
 
 
@@ -196,10 +197,13 @@ def _load_mixes_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFram
 
 
 def delete_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shared items (from staging) that no catalog material or mix uses."""
+    """Shared items, measurements, data points and texts (from staging) that no catalog material or mix leads to."""
     t = Tables(spark, base_dir)
     items = LD.sync_item_master(t.staged_materials, t.mix_lines, t.tenant_settings)
-    return MT.delete_orphans(items, t.catalog_materials, t.catalog_mixes)
+    texts = ("name", "description", "manufacturer")
+    terms = LD.upsert_dimension(LD.dictionary_values(t.staged_materials, t.mix_lines)).where(F.col("dictionary").isin(*texts)).select("tenant", "value").distinct()
+    mixes = catalog_mix_keys(t.catalog_mixes, t.catalog_plants)
+    return MT.delete_orphans(items, LD.mix_spec_rows(t.mix_lines, t.tenant_settings), t.catalog_materials, t.catalog_mixes, mixes, terms)
 
 
 def deactivate_unused_admixtures(spark: SparkSession, base_dir: str) -> DataFrame:
