@@ -18,7 +18,7 @@ from slumpline.functions import units as U
 from slumpline.functions.text import blank, clean, key, key_or_null, truthy
 from slumpline.operators import common as C
 from slumpline.operators.materials import catalog_at_sites
-from slumpline.operators.mixes import catalog_mix_keys
+from slumpline.operators.mixes import catalog_mix_keys, with_spread
 from slumpline.operators.types import types_with_family
 from slumpline.session import cut_lineage
 
@@ -555,6 +555,19 @@ def mix_spec_rows(lines: DataFrame, tenant_settings: DataFrame) -> DataFrame:
     return out.drop("_keep")
 
 
+SPREAD_MEASURE = 32
+
+
+def spread_spec_rows(headers: DataFrame, tenant_settings: DataFrame) -> DataFrame:
+    """Spec rows of the spread ranges that ``with_spread`` gives, in the layout of ``mix_spec_rows``."""
+    heads = C.with_settings(headers, tenant_settings).where("min_spread >= 0 OR max_spread >= 0")
+    return heads.select(
+        "tenant", "plant_code", "mix_code", F.lit(SPREAD_MEASURE).alias("measure"), F.lit(None).cast("double").alias("age"),
+        F.col("min_spread").alias("min_value"), F.col("max_spread").alias("max_value"),
+        F.when(F.coalesce("is_us", F.lit(True)), 9).otherwise(8).alias("unit"),
+    )
+
+
 def upsert_mix_specs(catalog_specs: DataFrame, new_specs: DataFrame, keys: list[str]) -> DataFrame:
     """Keyed upsert: new rows replace old ones with the same key; old rows absent from the input stay."""
     return catalog_specs.join(new_specs.select(*keys), keys, "left_anti").unionByName(new_specs, allowMissingColumns=True)
@@ -706,8 +719,8 @@ def _upserted_headers(
     headers: DataFrame, catalog_mixes: DataFrame, catalog_plants: DataFrame, tenant_settings: DataFrame,
     as_of: dt.date, deactivate_new: bool = False, deactivate_existing: bool = False,
 ) -> DataFrame:
-    """``upsert_mix_headers`` from the stored header lines, one per mix."""
-    heads = C.with_settings(headers, tenant_settings)
+    """``upsert_mix_headers`` from the stored header lines, one per mix.  The spread of a flowing mix is no slump."""
+    heads = C.with_settings(with_spread(headers, tenant_settings), tenant_settings)
     us = F.coalesce(F.col("is_us"), F.lit(True))
     staged = heads.select(
         *C.MIX_KEY, "plant_code", "mix_code",
@@ -810,6 +823,12 @@ def load_materials(
     )
 
 
+def loaded_specs(headers: DataFrame, tenant_settings: DataFrame) -> DataFrame:
+    """All spec rows that a load writes for mix headers: a flowing mix gets a spread range in place of a slump range."""
+    heads = with_spread(headers, tenant_settings)
+    return mix_spec_rows(heads, tenant_settings).unionByName(spread_spec_rows(heads, tenant_settings))
+
+
 def load_mixes(
     lines: DataFrame, catalog_mixes: DataFrame, catalog_recipes: DataFrame, catalog_materials: DataFrame,
     catalog_plants: DataFrame, tenant_settings: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
@@ -842,7 +861,7 @@ def load_mixes(
     return {
         "catalog_mixes": mixes,
         "catalog_recipes": recipes,
-        "mix_specs": mix_spec_rows(headers, tenant_settings),
+        "mix_specs": loaded_specs(headers, tenant_settings),
         "ratio_specs": ratio_spec_rows(headers),
         "mix_classes": link_mix_classes(headers),
         "attachments": link_attachments(headers),

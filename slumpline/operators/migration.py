@@ -189,7 +189,7 @@ def run_migration(
     loaded = load_catalog(t, cleaned, clean_lines, as_of)
     differences = RC.reconcile_catalog(
         cleaned, clean_lines, loaded["catalog_materials"], loaded["catalog_mixes"], loaded["catalog_recipes"], t["catalog_plants"],
-        t["material_types"], t["tenant_settings"],
+        t["material_types"], t["tenant_settings"], loaded["mix_specs"], loaded["ratio_specs"], loaded["items"],
     )
     return {
         "staged_materials": cleaned,

@@ -356,20 +356,24 @@ def apply_remaps(lines: DataFrame, materials: DataFrame, catalog_plants: DataFra
     ).drop("new_code")
 
 
-def slump_to_spread(lines: DataFrame, tenant_settings: DataFrame) -> DataFrame:
-    """Per mix: slump values moved to spread columns when any exceeds 12 in (304.8 mm)."""
-    heads = C.with_settings(C.mix_headers(lines), tenant_settings)
+SLUMPS = {"slump": "spread", "min_slump": "min_spread", "max_slump": "max_spread"}
+
+
+def with_spread(headers: DataFrame, tenant_settings: DataFrame) -> DataFrame:
+    """Mix headers with ``spread``, ``min_spread`` and ``max_spread``: a flowing mix has its slump values there, and none as slump.
+
+    A mix flows when any of its slump values exceeds 12 in (304.8 mm).
+    """
+    heads = C.with_settings(headers, tenant_settings)
     cap = F.when(F.coalesce(F.col("is_us"), F.lit(True)), F.lit(SPREAD_CAP_US)).otherwise(F.lit(SPREAD_CAP_SI))
     over = F.coalesce((F.col("slump") > cap) | (F.col("min_slump") > cap) | (F.col("max_slump") > cap), F.lit(False))
-    return heads.select(
-        "tenant", "plant_code", "mix_code",
-        F.when(~over, F.col("slump")).alias("slump"),
-        F.when(~over, F.col("min_slump")).alias("min_slump"),
-        F.when(~over, F.col("max_slump")).alias("max_slump"),
-        F.when(over, F.col("slump")).alias("spread"),
-        F.when(over, F.col("min_slump")).alias("min_spread"),
-        F.when(over, F.col("max_slump")).alias("max_spread"),
-    )
+    moved = {spread: F.when(over, F.col(slump)) for slump, spread in SLUMPS.items()} | {slump: F.when(~over, F.col(slump)) for slump in SLUMPS}
+    return heads.withColumns(moved).select(*headers.columns, *SLUMPS.values())
+
+
+def slump_to_spread(lines: DataFrame, tenant_settings: DataFrame) -> DataFrame:
+    """Per mix: slump values moved to spread columns when any exceeds 12 in (304.8 mm)."""
+    return with_spread(C.mix_headers(lines), tenant_settings).select("tenant", "plant_code", "mix_code", *SLUMPS, *SLUMPS.values())
 
 
 def clean_mix_lines(lines: DataFrame, materials: DataFrame, tenant_settings: DataFrame, catalog_plants: DataFrame) -> DataFrame:

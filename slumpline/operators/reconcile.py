@@ -17,12 +17,16 @@ from slumpline.operators import common as C
 from slumpline.operators.load import (
     GALLONS_PER_LITRE,
     MM_PER_INCH,
+    MPA_PER_PSI,
+    SHORT_DESCRIPTION_ITEM_MASTER,
     lines_with_materials,
+    loaded_specs,
     price_per_m3,
+    ratio_spec_rows,
     upsert_mix_headers,
 )
 from slumpline.operators.materials import catalog_at_sites
-from slumpline.operators.mixes import catalog_mix_keys, slump_to_spread
+from slumpline.operators.mixes import catalog_mix_keys, slump_to_spread, with_spread
 from slumpline.operators.types import type_closure
 
 PAGE_SIZE = 100
@@ -145,7 +149,7 @@ def reconcile_mix_headers(
     Staged headers are converted to catalog units the same way a load converts them, and
     compared at 6 decimals; a mix the catalog lacks gives field ``missing``.
     """
-    heads = C.with_settings(C.mix_headers(lines), tenant_settings)
+    heads = C.with_settings(with_spread(C.mix_headers(lines), tenant_settings), tenant_settings)
     us = F.coalesce(F.col("is_us"), F.lit(True))
     staged = heads.select(
         *C.MIX_KEY, "plant_code", "mix_code",
@@ -179,16 +183,83 @@ def reconcile_mix_headers(
     return j.select("tenant", "plant_code", "mix_code", "mix_id", F.inline(F.filter(F.array(*items), lambda s: s["_hit"]))).drop("_hit")
 
 
+MEASURES = {2: "age", 22: "strength", 10: "air", 28: "slump", 32: "spread", 31: "aggregate_size"}
+# Unit id: factor to the metric unit and the difference in it that rounding may cause.
+SPEC_UNITS = {4: (1.0, 1e-6), 5: (1.0, 1e-6), 6: (MPA_PER_PSI, 1e-6), 7: (1.0, 1e-6), 8: (1.0, 1e-5), 9: (MM_PER_INCH, 1e-5)}
+RATIO_TOLERANCE = 1e-8
+
+
+def _by_unit(place: int) -> Column:
+    """A property of a spec row's unit; null for a unit that isn't known."""
+    return F.create_map(*[F.lit(x) for unit, values in SPEC_UNITS.items() for x in (unit, values[place])])[F.col("unit")]
+
+
+def spec_values(specs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """(tenant, _pk, _mk, field, value, tolerance): each bound of spec and ratio rows by itself, in metric units.
+
+    A strength's field has its age, so strengths of different ages aren't compared.
+    """
+    name = F.coalesce(F.create_map(*[F.lit(x) for pair in MEASURES.items() for x in pair])[F.col("measure")], F.col("measure").cast("string"))
+    age = F.when(F.col("age").isNotNull(), F.concat(F.lit("_"), F.format_string("%.0f", "age"), F.lit("d"))).otherwise("")
+    of_specs = C.with_mix_key(specs).select(
+        *C.MIX_KEY, F.concat(name, age).alias("_name"), (F.col("min_value") * _by_unit(0)).alias("_min"), (F.col("max_value") * _by_unit(0)).alias("_max"), _by_unit(1).alias("tolerance"),
+    )
+    of_ratios = C.with_mix_key(ratios).select(
+        *C.MIX_KEY, F.concat("ratio", F.lit("_ratio")).alias("_name"), F.col("min_ratio").alias("_min"), F.col("max_ratio").alias("_max"), F.lit(RATIO_TOLERANCE).alias("tolerance"),
+    )
+    bounds = F.array(*[F.struct(F.concat(F.lit(b), F.col("_name")).alias("field"), F.col(c).alias("value")) for b, c in (("min_", "_min"), ("max_", "_max"))])
+    rows = of_specs.unionByName(of_ratios).select(*C.MIX_KEY, "tolerance", F.inline(bounds)).where("value IS NOT NULL")
+    # A mix has one row for each measure and age; of repeated ones, any shows whether it was loaded.
+    return rows.groupBy(*C.MIX_KEY, "field").agg(F.max("value").alias("value"), F.max("tolerance").alias("tolerance"))
+
+
+def reconcile_mix_specs(
+    lines: DataFrame, specs: DataFrame, ratios: DataFrame, items: DataFrame, catalog_mixes: DataFrame, catalog_plants: DataFrame, tenant_settings: DataFrame
+) -> DataFrame:
+    """(tenant, plant_code, mix_code, mix_id, field, staged_value, catalog_value) per spec, ratio limit or text that differs.
+
+    ``specs`` and ``ratios`` are the catalog's rows in the layout that a load writes, ``items`` its shared items.  A value that only one side has
+    is a difference; values in different units are compared in the metric one.  Mixes that the catalog lacks aren't compared.
+    """
+    headers = C.mix_headers(lines)
+    known = catalog_mix_keys(catalog_mixes, catalog_plants).select(*C.MIX_KEY, "mix_id")
+    heads = headers.join(known, C.MIX_KEY).select(*C.MIX_KEY, "plant_code", "mix_code", "mix_id", "mix_description", "mix_short_description")
+    ours = spec_values(loaded_specs(headers, tenant_settings), ratio_spec_rows(headers)).withColumnRenamed("value", "_staged")
+    theirs = spec_values(specs, ratios).select(*C.MIX_KEY, "field", F.col("value").alias("_catalog"), F.col("tolerance").alias("_other"))
+    both = ours.join(theirs, [*C.MIX_KEY, "field"], "full").where(
+        "_staged IS NULL OR _catalog IS NULL OR abs(_staged - _catalog) > coalesce(tolerance, _other)"
+    )
+    out = heads.join(both, C.MIX_KEY).select("tenant", "plant_code", "mix_code", "mix_id", "field", _txt(F.col("_staged")).alias("staged_value"), _txt(F.col("_catalog")).alias("catalog_value"))
+
+    texts = items.where("kind = 'mix'").select("tenant", key("item_code").alias("_mk"), "description", "short_description")
+    # Tenants with an item master hold short texts only up to its limit.
+    limited = F.when(F.coalesce("item_master", F.lit(False)), F.substring("mix_short_description", 1, SHORT_DESCRIPTION_ITEM_MASTER)).otherwise(F.col("mix_short_description"))
+    heads = heads.join(C.settings(tenant_settings).select("tenant", "item_master"), "tenant", "left").withColumn("mix_short_description", limited)
+    pairs = F.array(*[
+        F.struct(F.lit(name).alias("field"), F.col(staged).alias("staged_value"), F.col(name).alias("catalog_value"))
+        for name, staged in (("description", "mix_description"), ("short_description", "mix_short_description"))
+    ])
+    found = heads.join(texts, ["tenant", "_mk"], "left").select("tenant", "plant_code", "mix_code", "mix_id", F.inline(pairs))
+    return out.unionByName(found.where(~blank("staged_value") & _differs(clean("staged_value"), clean("catalog_value"))))
+
+
 def reconcile_catalog(
     materials: DataFrame, lines: DataFrame, catalog_materials: DataFrame, catalog_mixes: DataFrame, catalog_recipes: DataFrame,
     catalog_plants: DataFrame, types: DataFrame, tenant_settings: DataFrame,
+    specs: DataFrame | None = None, ratios: DataFrame | None = None, items: DataFrame | None = None,
 ) -> DataFrame:
-    """Every difference between staging and the catalog: materials, mix headers and recipe quantities."""
+    """Every difference between staging and the catalog: materials, mix headers and recipe quantities.
+
+    With the catalog's ``specs``, ``ratios`` and ``items``, strengths, ranges, ratio limits and texts are compared, too.
+    """
     mat_keys = materials.select("seq", "tenant", F.col("plant_name").alias("plant"), F.col("item_code").alias("code"))
     mats = reconcile_materials(materials, catalog_materials, catalog_plants, types).join(mat_keys, "seq").select(
         F.lit("material").alias("kind"), "tenant", "plant", "code", "field", "staged_value", "catalog_value"
     )
-    heads = reconcile_mix_headers(lines, catalog_mixes, catalog_plants, tenant_settings).select(
+    found = reconcile_mix_headers(lines, catalog_mixes, catalog_plants, tenant_settings)
+    if specs is not None and ratios is not None and items is not None:
+        found = found.unionByName(reconcile_mix_specs(lines, specs, ratios, items, catalog_mixes, catalog_plants, tenant_settings))
+    heads = found.select(
         F.lit("mix_header").alias("kind"), "tenant", F.col("plant_code").alias("plant"), F.col("mix_code").alias("code"),
         "field", "staged_value", "catalog_value",
     )

@@ -182,15 +182,20 @@ def ticket_material_costs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_mixes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The new catalog mix table after loading the cleaned mix lines."""
-    return _load_mixes_tables(spark, base_dir)["catalog_mixes"]
+    t = Tables(spark, base_dir)
+    return load_cleaned_mixes(t, cleaned_mix_lines(t))["catalog_mixes"]
 
 
-def _load_mixes_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def cleaned_mix_lines(tables: Tables) -> DataFrame:
     from slumpline.operators.mixes import clean_mix_lines
 
-    t = Tables(spark, base_dir)
-    cleaned = clean_mix_lines(t.mix_lines, t.staged_materials, t.tenant_settings, t.catalog_plants)
-    return LD.load_mixes(cleaned, t.catalog_mixes, t.catalog_recipes, t.catalog_materials, t.catalog_plants, t.tenant_settings)
+    return clean_mix_lines(tables.mix_lines, tables.staged_materials, tables.tenant_settings, tables.catalog_plants)
+
+
+def load_cleaned_mixes(tables: Tables, lines: DataFrame) -> dict[str, DataFrame]:
+    """The tables that a load of cleaned mix lines writes."""
+    t = tables
+    return LD.load_mixes(lines, t.catalog_mixes, t.catalog_recipes, t.catalog_materials, t.catalog_plants, t.tenant_settings)
 
 
 # ---------------------------------------------------------------- maintenance
