@@ -28,6 +28,11 @@ def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterat
     return df.mapInArrow(work, schema)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of a few rows, so that what is made of their texts never piles up for a whole batch."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
 def fields(documents: DataFrame, without: str | None = None) -> Column:
     """All columns of ``documents`` but one as a struct ``row``, so that no name can clash with those of an operator."""
     return F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != without]).alias("row")

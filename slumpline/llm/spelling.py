@@ -21,15 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from slumpline.llm.common import map_batches, text_bytes
+from slumpline.llm.common import in_slices, map_batches, text_bytes
 from slumpline.session import cut_lineage
 
 WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")  # a to z and U+00C0 to U+00FF
 AXES = 32  # letters beyond z share the last ones; that never makes two words look farther apart
 AXIS = np.array([c - 97 if 97 <= c < 123 else 26 + c % (AXES - 26) for c in range(256)], np.uint8)
 LEAF_WORDS = 32
-LOOKUPS_AT_ONCE = 20_000
-CELLS_AT_ONCE = 1 << 23
+LOOKUPS_AT_ONCE = 10_000
+CELLS_AT_ONCE = 1 << 21
 
 
 def word_counts(documents: DataFrame, text_col: str = "text", least_chars: int = 6, least_count: int = 5) -> DataFrame:
@@ -40,7 +40,7 @@ def word_counts(documents: DataFrame, text_col: str = "text", least_chars: int =
     schema = StructType([StructField("word", StringType()), StructField("n", LongType())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found: Counter[bytes] = Counter()
             for text in text_bytes(batch.column(0)):
                 found.update(WORD.findall(text.lower()))
@@ -159,7 +159,7 @@ def _looked_up(rows: Iterator[tuple[str, int, bool]]) -> Iterator[tuple[str, int
             yield from ((word, count, -less, spelling) for word, (count, less, spelling) in best.items())
 
 
-def variants(words: DataFrame, most_words: int = 50_000, sample_rows: int = 1 << 16) -> DataFrame:
+def variants(words: DataFrame, most_words: int = 30_000, sample_rows: int = 1 << 16) -> DataFrame:
     """(word, n_near, near_n, near): how many other words are one edit away, and the most frequent of them (ties: the first in code-point order).
 
     ``words`` has ``word`` and ``n``, each word once.  Cells that hold more than ``most_words`` words are shared among several tasks.
