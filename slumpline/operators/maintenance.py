@@ -140,14 +140,44 @@ def _flagged(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFra
     ).drop("_id", "_hit")
 
 
+def doomed_keys(tables: dict[str, DataFrame], keys: dict[str, str], roots: dict[str, DataFrame], links: list[Link]) -> dict[str, DataFrame]:
+    """Per table with a key, the keys of all rows that go with ``roots`` over any number of required links, cycles included.
+
+    Each step follows the links from the rows found last, until no new ones are found.
+    """
+    latest = {name: cut_lineage(ids.select(keys[name]).distinct()) for name, ids in roots.items()}
+    gone = dict(latest)
+    while latest:
+        found: dict[str, DataFrame] = {}
+        for link in links:
+            if link.required and link.parent in latest and link.child in keys:
+                own = keys[link.child]
+                ids = latest[link.parent].select(F.col(keys[link.parent]).alias("_id"))
+                rows = tables[link.child].select(F.col(own).alias("_own"), F.col(link.child_col).alias("_to"))
+                hit = rows.join(ids, F.col("_to") == F.col("_id"), "left_semi").select(F.col("_own").alias(own))
+                found[link.child] = found[link.child].unionByName(hit) if link.child in found else hit
+        latest = {}
+        for name, ids in found.items():
+            new = ids.distinct() if name not in gone else ids.distinct().join(gone[name], keys[name], "left_anti")
+            new = cut_lineage(new)
+            if not new.isEmpty():
+                latest[name] = new
+                gone[name] = gone[name].unionByName(new) if name in gone else new
+    return gone
+
+
 def cascade_delete(tables: dict[str, DataFrame], keys: dict[str, str], roots: dict[str, DataFrame], links: list[Link]) -> dict[str, DataFrame]:
     """Delete root rows and everything depending on them, driven by a foreign-key list.
 
-    ``tables`` are given parents first; only those that others refer to need a key column in ``keys``.  ``roots``
+    ``tables`` are given parents first; only those that others refer to need a key column in ``keys``.  Required links may also lead
+    back, to the same or a later table: then the rows to delete are searched step by step first.  ``roots``
     holds, per table, the keys of the rows chosen for deletion.  Returns, per table with deletions, the deleted
     rows (``<table>``), and for every table the remaining rows, references to deleted ones cleared (``<table>:kept``).
     """
     gone: dict[str, DataFrame] = {}
+    place = {name: at for at, name in enumerate(tables)}
+    if any(link.required and place[link.child] <= place[link.parent] for link in links):
+        roots = gone = doomed_keys(tables, keys, roots, links)
     out: dict[str, DataFrame] = {}
     for name, kept in tables.items():
         causes = [(keys[name], roots[name].select(keys[name]))] if name in roots else []
@@ -158,7 +188,7 @@ def cascade_delete(tables: dict[str, DataFrame], keys: dict[str, str], roots: di
                 marked = _flagged(marked, column, ids, "_gone")
             out[name] = marked.filter("_gone").drop("_gone")
             kept = marked.filter("NOT _gone").drop("_gone")
-            if name in keys:
+            if name in keys and name not in gone:
                 gone[name] = out[name].select(keys[name])
         for link in links:
             if link.child == name and not link.required and link.parent in gone:

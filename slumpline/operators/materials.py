@@ -453,27 +453,6 @@ def propagate_master(materials: DataFrame, master: DataFrame) -> DataFrame:
     return resolve_trade_names(out).drop("changed")
 
 
-def fill_from_lookup(
-    df: DataFrame, lookup: DataFrame, on: list[str], columns: dict[str, str], where: Column | None = None
-) -> DataFrame:
-    """Keyed recode: where ``where`` holds and the lookup has a value, take it.
-
-    ``on`` are key columns present in both (compared as text keys); ``columns`` maps a
-    target column of ``df`` to the lookup column supplying its new value.  The lookup
-    must have one row per key (deduplicate it first).
-    """
-    lk = lookup.select(*[key(c).alias(f"_lk_{c}") for c in on], *[F.col(v).alias(f"_new_{t}") for t, v in columns.items()])
-    cond = None
-    for c in on:
-        t = key(df[c]) == F.col(f"_lk_{c}")
-        cond = t if cond is None else cond & t
-    j = df.join(lk, cond, "left")
-    test = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    for t in columns:
-        j = j.withColumn(t, F.when(test & F.col(f"_new_{t}").isNotNull(), F.col(f"_new_{t}")).otherwise(F.col(t)))
-    return j.drop(*[f"_lk_{c}" for c in on], *[f"_new_{t}" for t in columns])
-
-
 def clean_staged_materials(
     materials: DataFrame, catalog_materials: DataFrame, catalog_plants: DataFrame, types: DataFrame
 ) -> DataFrame:

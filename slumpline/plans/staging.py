@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slumpline.functions.text import blank, key
 from slumpline.operators import adapters as AD
 from slumpline.operators import materials as MA
 from slumpline.operators import mixes as MX
+from slumpline.operators import recodes as RE
 from slumpline.operators import types as TY
 from slumpline.sources import xml as XML
 from slumpline.sources.tables import Tables
@@ -92,37 +92,16 @@ def propagate_master(spark: SparkSession, base_dir: str) -> DataFrame:
     return MA.propagate_master(st, master)
 
 
-def fill_from_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keyed recodes derived from staging itself, listed as (table_name, seq, column_name, old, new).
+def fill_from_lookup(spark: SparkSession, base_dir: str, mix_changes: DataFrame | None = None) -> DataFrame:
+    """Cells that recodes change, as (table_name, seq, column_name, old, new).
 
-    Blank material categories take the first non-blank category staged for the same item
-    code; blank recipe units take the first unit recorded for the same item code.
+    Blank categories, admixture types and units are filled from other rows of the item, costs per piece are cleared, and
+    ``mix_changes`` are a customer's own values for mixes (see ``recodes.recoded_lines``).
     """
     t = Tables(spark, base_dir)
-    st, ln = t.staged_materials, t.mix_lines
-    cat_lookup = (
-        st.filter(~blank("item_category_name")).groupBy("tenant", key("item_code").alias("item_code"))
-        .agg(F.min_by("item_category_name", F.col("seq")).alias("category"))
-    )
-    filled = MA.fill_from_lookup(st, cat_lookup, ["tenant", "item_code"], {"item_category_name": "category"}, blank("item_category_name"))
-    unit_lookup = (
-        ln.filter(~blank("quantity_unit_name")).groupBy("tenant", key("material_item_code").alias("material_item_code"))
-        .agg(F.min_by("quantity_unit_name", F.col("seq")).alias("unit"))
-    )
-    filled_lines = MA.fill_from_lookup(
-        ln, unit_lookup, ["tenant", "material_item_code"], {"quantity_unit_name": "unit"}, blank("quantity_unit_name")
-    )
-    a = st.select("seq", F.col("item_category_name").alias("old")).join(
-        filled.select("seq", F.col("item_category_name").alias("new")), "seq"
-    ).filter(~F.col("old").eqNullSafe(F.col("new"))).select(
-        F.lit("staged_materials").alias("table_name"), "seq", F.lit("item_category_name").alias("column_name"), "old", "new"
-    )
-    b = ln.select("seq", F.col("quantity_unit_name").alias("old")).join(
-        filled_lines.select("seq", F.col("quantity_unit_name").alias("new")), "seq"
-    ).filter(~F.col("old").eqNullSafe(F.col("new"))).select(
-        F.lit("mix_lines").alias("table_name"), "seq", F.lit("quantity_unit_name").alias("column_name"), "old", "new"
-    )
-    return a.unionByName(b)
+    materials = RE.changed_cells("staged_materials", t.staged_materials, RE.recoded_materials, RE.MATERIAL_COLUMNS)
+    lines = RE.changed_cells("mix_lines", t.mix_lines, lambda rows: RE.recoded_lines(rows, mix_changes), RE.LINE_COLUMNS)
+    return materials.unionByName(lines)
 
 
 def clean_staged_materials(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -76,3 +76,25 @@ def test_rows_without_a_key_go_one_by_one(spark):
     assert sorted(map(tuple, out["recipes"].collect())) == [(10, 7), (11, 7)]
     assert sorted(map(tuple, out["recipes:kept"].collect()), key=str) == [(10, 8), (10, 8), (12, None)]
     assert sorted(map(tuple, out["yards:kept"].collect())) == [(2, None), (3, 3)]
+
+
+def test_cycles_and_self_references_end(spark):
+    tables = {
+        # 1 -> 2 -> 3 -> 1 is a cycle of sites, 4 hangs on it through a mix, and 5 refers to itself.
+        "sites": spark.createDataFrame([(1, 3, None), (2, 1, None), (3, 2, None), (4, None, 10), (5, 5, None), (6, None, None)], "site_id long, parent_id long, main_mix long"),
+        "mixes": spark.createDataFrame([(10, 2, 12), (11, 4, 10), (12, 6, None), (13, 6, 11)], "mix_id long, site_id long, like_id long"),
+        "recipes": spark.createDataFrame([(10, "a"), (11, "b"), (12, "c"), (12, "c"), (None, "d")], "mix_id long, item string"),
+    }
+    links = [
+        Link("sites", "parent_id", "sites", "site_id"), Link("sites", "main_mix", "mixes", "mix_id"), Link("mixes", "site_id", "sites", "site_id"),
+        Link("mixes", "like_id", "mixes", "mix_id", required=False), Link("recipes", "mix_id", "mixes", "mix_id"),
+    ]
+    keys = {"sites": "site_id", "mixes": "mix_id"}
+    out = cascade_delete(tables, keys, {"sites": spark.createDataFrame([(3,)], "site_id long")}, links)
+    assert sorted(r.site_id for r in out["sites"].collect()) == [1, 2, 3, 4]
+    assert sorted(r.site_id for r in out["sites:kept"].collect()) == [5, 6]
+    assert sorted(r.mix_id for r in out["mixes"].collect()) == [10, 11]
+    assert sorted(map(tuple, out["mixes:kept"].collect())) == [(12, 6, None), (13, 6, None)]
+    assert sorted(r.item for r in out["recipes:kept"].collect()) == ["c", "c", "d"]
+    alone = cascade_delete(tables, keys, {"sites": spark.createDataFrame([(5,)], "site_id long")}, links)
+    assert [r.site_id for r in alone["sites"].collect()] == [5]
