@@ -29,11 +29,23 @@ ASSIGN_WORDS = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASC
 CONTEXT_WORDS = re.compile(r"pwd|pass|credential|auth|bearer|login|secret|token|(?:api|private|access)[_-]?key", re.IGNORECASE | re.ASCII)
 CONTEXT = re.compile(
     r"""(?:\b(?:\w*_)?(?:pwd|pass|passphrase|credentials?|auth|bearer|login)|password|passwd|secret|token|(?:api|private|access|secret)[_-]?key)"""
-    r"""["']?\x20*(?:[:=]\x20*|(?<=bearer)\x20+)(["']?)([!-~]{6,})""",
+    r"""["']?\x20*(?:[:=]\x20*|(?<=bearer)\x20+)(["']?)(?=[!-~]{6})""",
     re.IGNORECASE | re.ASCII,
 )
+VALUE = re.compile(r"[!-~]+")
+CREDENTIAL_VALUES = re.compile(CONTEXT.pattern.encode() + rb"([!-~]+)", re.IGNORECASE)
+CREDENTIAL_WORDS = (b"pwd", b"pass", b"credential", b"auth", b"bearer", b"login", b"secret", b"token", b"key")
 CLOSING = {q: re.compile(rf"(?<!\\){q}(?=[,;:.)\]}}>]|$)") for q in "\"'"}
 
+# Addresses are no secrets.  A link, path or piece of code is one only if one of its names is: together they always take many guesses.
+ADDRESS = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[a-z]{2,}(?![\w@])", re.IGNORECASE | re.ASCII)
+NAMES = re.compile(
+    r"""[a-z][a-z0-9+.-]*://(?![^/]*:[^/]*@)[^"'<>?=]*|(?:[a-z]:)?[\w.~-]*(?:[/\\][\w.~-]+)+[/\\]?(?![^,;:)\]}>"'?#])"""
+    r"""|[a-z_$][\w$]*(?:(?:\.|::|->)[a-z_$][\w$]*)*(?=[(\[])|[a-z_$][\w$]*(?:(?:\.|::|->)[a-z_$][\w$]*)+(?![^,;)\]}])|[a-z]+(?:_[a-z]+)+(?![^,;)\]}])""",
+    re.IGNORECASE | re.ASCII,
+)
+NAME = re.compile(r"[A-Za-z0-9]+")
+
 # Common in passwords and placeholders, the most frequent first.
 WORDS = (
     "password pass word admin user login welcome test example changeme secret hello love monkey dragon master letmein sunshine "
@@ -59,17 +71,36 @@ def _charset_bits(c: str) -> float:
     return math.log2(10 if c.isdigit() else 26 if c.isalpha() else 33)
 
 
-def _runs(value: str, follows) -> list[int]:
-    """For each position, the end of the run from there in which each character follows the one before."""
-    ends = list(range(1, len(value) + 1))
-    for at in range(len(value) - 2, -1, -1):
-        if follows(value[at], value[at + 1]):
-            ends[at] = ends[at + 1]
-    return ends
+def _same(a: str, b: str) -> bool:
+    return a == b
+
+
+def _up(a: str, b: str) -> bool:
+    return ord(b.lower()) - ord(a.lower()) == 1 and a.isalnum() and b.isalnum()
+
+
+def _down(a: str, b: str) -> bool:
+    return _up(b, a)
+
+
+def _beside(a: str, b: str) -> bool:
+    return b.lower() in NEXT_KEYS.get(a.lower(), ())
+
+
+def _run_end(value: str, at: int, end: int, follows) -> int:
+    """The end of the run around ``at`` in which each character follows the one before; ``end`` is that of the last run found."""
+    if at >= end:
+        end = at + 1
+        while end < len(value) and follows(value[end - 1], value[end]):
+            end += 1
+    return end
 
 
 def word_ranks(documents: DataFrame, text_col: str = "text", most: int = MOST_WORDS, least_documents: int = LEAST_DOCUMENTS) -> dict[str, int]:
-    """The ranks of ``WORDS`` and of the ``most`` words that the most documents have, from ``least_documents`` on."""
+    """The ranks of ``WORDS`` and of the ``most`` words that the most documents have, from ``least_documents`` on.
+
+    A document doesn't count for words of its values in a credential context, so a password stays rare however often it is copied.
+    """
     schema = StructType([StructField("word", StringType()), StructField("n", LongType())])
 
     def told(counts: Counter[bytes]) -> pa.RecordBatch:
@@ -80,7 +111,11 @@ def word_ranks(documents: DataFrame, text_col: str = "text", most: int = MOST_WO
         counts: Counter[bytes] = Counter()
         for batch in batches:
             for text in text_bytes(batch.column(0)):
-                counts.update(set(text.lower().translate(PUNCTUATION).split()))
+                text = text.lower()
+                words = set(text.translate(PUNCTUATION).split())
+                if any(w in text for w in CREDENTIAL_WORDS):
+                    words.difference_update(*(m[2].translate(PUNCTUATION).split() for m in CREDENTIAL_VALUES.finditer(text)))
+                counts.update(words)
                 if len(counts) > 500_000:
                     yield told(counts)
                     counts.clear()
@@ -97,35 +132,43 @@ def guess_bits(value: str, enough: float = math.inf, ranks: dict[str, int] = RAN
 
     Once it is sure to be ``enough`` or more, the rest of a long value isn't looked at, and a lower bound is returned.
     """
-    lower = value.lower()
-    plain = lower.translate(SUBSTITUTES)
-    best = [0.0, *[math.inf] * len(value)]
-    same = _runs(value, lambda a, b: a == b)
-    steps = [_runs(lower, lambda a, b, step=step: ord(b) - ord(a) == step and a.isalnum() and b.isalnum()) for step in (1, -1)]
-    keys = _runs(lower, lambda a, b: b in NEXT_KEYS.get(a, ()))
-    far = 0
+    best = {0: 0.0}
+    same = up = down = keys = far = 0
     for at in range(len(value)):
         found = [(at + 1, _charset_bits(value[at]))]
-        for end in range(at + 2, min(len(value), at + LONGEST_WORD) + 1):
-            if rank := ranks.get(plain[at:end]):
-                odd = sum(a != b for a, b in zip(value[at:end], plain[at:end], strict=True))
-                found.append((end, math.log2(rank + 1) + 1 + odd))
+        near = value[at : at + LONGEST_WORD]
+        plain = near.lower().translate(SUBSTITUTES)
+        for n in range(2, len(near) + 1):
+            if rank := ranks.get(plain[:n]):
+                odd = sum(a != b for a, b in zip(near[:n], plain[:n], strict=True))
+                found.append((at + n, math.log2(rank + 1) + 1 + odd))
         if m := DATE.match(value, at):
             found.append((m.end(), math.log2(365 * 100) if m.end() - at > 4 else math.log2(100)))
-        if (end := same[at]) - at >= 3:
-            found.append((end, _charset_bits(value[at]) + math.log2(end - at)))
-        for ends in steps:
-            if (end := ends[at]) - at >= 3:
+        same, up, down = _run_end(value, at, same, _same), _run_end(value, at, up, _up), _run_end(value, at, down, _down)
+        keys = _run_end(value, at, keys, _beside)
+        if same - at >= 3:
+            found.append((same, _charset_bits(value[at]) + math.log2(same - at)))
+        for end in (up, down):
+            if end - at >= 3:
                 found.append((end, 3 + math.log2(end - at)))
-        if (end := keys[at]) - at >= 4:
-            found.append((end, math.log2(len(NEXT_KEYS)) + 2.3 * (end - at - 1) / 2))
+        if keys - at >= 4:
+            found.append((keys, math.log2(len(NEXT_KEYS)) + 2.3 * (keys - at - 1) / 2))
+        so_far = best.pop(at)
         for end, bits in found:
-            best[end] = min(best[end], best[at] + bits + 0.5)  # half a bit for where the segment ends
+            best[end] = min(best.get(end, math.inf), so_far + bits + 0.5)  # half a bit for where the segment ends
             far = max(far, end)
         # Every segmentation has an end among the next positions reached so far.
-        if at % 16 == 15 and far - at <= 64 and (least := min(best[at + 1 : far + 1])) >= enough:
+        if at % 16 == 15 and far - at <= 64 and (least := min(best.values())) >= enough:
             return least
-    return best[-1]
+    return best[len(value)]
+
+
+def hard_to_guess(value: str, least_bits: float, ranks: dict[str, int]) -> bool:
+    """Whether ``value``, or a name in it if it is a link, a path or code, takes at least ``least_bits`` to guess."""
+    if ADDRESS.match(value):
+        return False
+    names = NAME.findall(m[0]) if (m := NAMES.match(value)) else [value]
+    return any(guess_bits(name, least_bits, ranks) >= least_bits for name in names)
 
 
 def secret_spans(text: str, least_bits: float = LEAST_BITS, ranks: dict[str, int] = RANKS) -> list[tuple[str, int, int]]:
@@ -139,17 +182,28 @@ def secret_spans(text: str, least_bits: float = LEAST_BITS, ranks: dict[str, int
         if kind == "access" and "AKIA" not in text or kind == "assign" and not ASSIGN_WORDS.search(text):
             continue
         out += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    fixed, at = list(out), 0
+    fixed, passed, covered = sorted((a, b) for _, a, b in out), 0, 0
+    at = run_end = bare_end = 0
+    closing: dict[str, int] = {}
     while CONTEXT_WORDS.search(text, at) and (m := CONTEXT.search(text, at)):
-        start, end = m.span(2)
-        if m[1] and (close := CLOSING[m[1]].search(text, start, end)):
-            end = close.start()
-        else:
-            end = start + len(m[2].rstrip("\"'`,;.)>"))
+        start = m.end()
+        if start >= run_end:  # a run without blanks may hold many values; its ends are found once
+            run_end = VALUE.match(text, start).end()
+            bare_end, closing = start + len(text[start:run_end].rstrip("\"'`,;.)>")), {}
+        end = bare_end
+        if m[1]:
+            if closing.get(m[1], -1) < start:
+                close = CLOSING[m[1]].search(text, start, run_end)
+                closing[m[1]] = close.start() if close else run_end
+            if closing[m[1]] < run_end:
+                end = closing[m[1]]
+        while passed < len(fixed) and fixed[passed][0] <= start:
+            covered = max(covered, fixed[passed][1])
+            passed += 1
         at = start  # a value that is no secret may hold the next keyword
-        if any(a <= start and end <= b for _, a, b in fixed):
+        if end <= covered:
             at = max(start, end)
-        elif end - start >= 6 and guess_bits(text[start:end], least_bits, ranks) >= least_bits:
+        elif end - start >= 6 and hard_to_guess(text[start:end], least_bits, ranks):
             out.append(("guess", start, end))
             at = end
     return sorted(out, key=lambda s: (s[1], KINDS.index(s[0])))
