@@ -71,3 +71,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = cut_lineage(small.unionByName(low.select("a", F.col("low").alias("b"))).distinct())
+
+
+def laid_out(text: str) -> Column:
+    """Whether lines carry meaning by their order and repetition, as in code, tables and verse: four or more, few of which end a sentence."""
+    lines = F.regexp_count(text, F.lit(r"(?md)\S[^\S\n]*$"))
+    sentences = F.regexp_count(text, F.lit(r"""(?md)[.!?\u2026\u3002]["'\u201d\u2019\u00bb)\]]*[^\S\n]*$"""))
+    return F.coalesce((lines >= 4) & (sentences * 2 < lines), F.lit(False))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slumpline.llm.common import fields, sized, unpacked
+from slumpline.llm.common import fields, laid_out, sized, unpacked
 from slumpline.session import cut_lineage
 
 AT = ["doc_id", "text_key", "line_no"]
@@ -86,14 +86,17 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def without_repeated_lines(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2, chars_per_edit: int = 20, counted: bool = False
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2, chars_per_edit: int = 20, counted: bool = False,
+    keep_laid_out: bool = False,
 ) -> DataFrame:
     """``documents`` with repeated lines cut from the texts; with ``counted``, only id, text and ``n_lines_removed``.
 
+    With ``keep_laid_out``, code, tables and verse keep all their lines, and other texts keep what only those have.
     Blank lines stay.  Null and empty texts stay as they are.  Equal
     rows count as one document: neither removes the other's lines.
     """
-    gone = repeated_lines(documents, id_col, text_col, max_edits, chars_per_edit).withColumnRenamed("doc_id", "of")
+    given = documents.where(~laid_out(text_col)) if keep_laid_out else documents
+    gone = repeated_lines(given, id_col, text_col, max_edits, chars_per_edit).withColumnRenamed("doc_id", "of")
     rows = documents.select(id_col, text_col) if counted else documents
     rows = rows.select(fields(rows, text_col), F.col(text_col).alias("text"))
     joined = rows.join(gone, F.col("row")[id_col].eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("text_key")), "left")

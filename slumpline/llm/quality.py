@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-from slumpline.llm.common import fields, map_batches, sized, text_bytes, unpacked
+from slumpline.llm.common import fields, laid_out, map_batches, sized, text_bytes, unpacked
 from slumpline.session import cut_lineage
 
 WINDOW_WORDS = 8
@@ -133,9 +133,13 @@ def _judge(rows: DataFrame, documents: DataFrame, host_col: str, text_col: str,
 
 def without_poor_documents(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-    least_documents: int = LEAST_DOCUMENTS, least_left: float = 0.3,
+    least_documents: int = LEAST_DOCUMENTS, least_left: float = 0.3, keep_laid_out: bool = False,
 ) -> DataFrame:
-    """The documents that ``judged`` keeps, common lines removed, with the columns of ``documents``."""
+    """The documents that ``judged`` keeps, common lines removed, with the columns of ``documents``.
+
+    With ``keep_laid_out``, code, tables and verse keep all their lines, and these don't count for other texts.
+    """
     rows = documents.select(fields(documents, text_col), F.col(text_col).alias("text"), F.col(host_col).cast("string").alias("host"))
-    found = _judge(rows, documents, host_col, text_col, least_documents, least_left).where("kept")
+    given = documents.where(~laid_out(text_col)) if keep_laid_out else documents
+    found = _judge(rows, given, host_col, text_col, least_documents, least_left).where("kept")
     return unpacked(found, documents.columns, **{text_col: F.col("clean_text")})
