@@ -16,13 +16,13 @@ from slumpline.session import scratch_dir
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lines common to a host go, and so do documents that fail the quality rules."""
-    return quality.without_poor_documents(docs)
+    """Lines common to a host go, but for those of code, tables and verse, and so do documents that fail the quality rules."""
+    return quality.without_poor_documents(docs, keep_laid_out=True)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lines that an earlier document has go from the later ones."""
-    return line_dedup.without_repeated_lines(docs)
+    """Lines that an earlier text has go from the later ones; code, tables and verse stay whole."""
+    return line_dedup.without_repeated_lines(docs, keep_laid_out=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
