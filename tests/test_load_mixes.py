@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from slumpline.operators import common as C
 from slumpline.operators.load import load_mixes, select_loadable_mixes
 from slumpline.operators.mixes import catalog_mix_keys
+from slumpline.plans.catalog import cleaned_mix_lines
 from slumpline.sources.tables import Tables
 
 
@@ -33,3 +34,7 @@ def test_other_mixes_keep_recipes_and_sacks(spark, small_dir):
     sacks = {r.mix_id: r.sack_content for r in t.catalog_mixes.filter("sack_content IS NOT NULL").collect()}
     now = {r.mix_id: r.sack_content for r in loaded["catalog_mixes"].collect()}
     assert {k for k, v in sacks.items() if now[k] != v} <= {one.mix_id}
+
+
+def test_cleaned_lines_are_stored(spark, small_dir):
+    assert "Join" not in cleaned_mix_lines(Tables(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
