@@ -54,6 +54,8 @@ def test_run_migration_summary_covers_every_tenant_and_step(spark, small_dir):
     assert summary.count() == tenants * len(MG.SUMMARY_STEPS)
     loaded = results["catalog_mixes"].join(t.catalog_mixes.select("mix_id"), "mix_id", "left_anti")
     assert loaded.filter(F.col("code").isNull()).count() == 0
+    # Each comparison is stored, so the summary isn't planned together with all of them.
+    assert "Join" not in results["differences"]._jdf.queryExecution().executedPlan().toString()
 
 
 def test_results_are_marked_complete_and_never_overwritten(spark, tmp_path):
