@@ -28,6 +28,7 @@ from slumpline.llm.common import connected_components, map_batches, sized, text_
 from slumpline.session import cut_lineage
 
 SHINGLES_AT_ONCE = 1 << 16
+WELL_FILLED = 4  # shingles of a part that is still telling without one of them
 FAN_OUT = 8
 BITS_PER_SHINGLE = 32
 MOST_BITS = 1 << 28  # of all leaves of a task; fewer bits only make the bounds looser
@@ -63,21 +64,29 @@ def part_keys(shingles: np.ndarray, percent: int = 80) -> np.ndarray:
     """Keys of which any two similar sets have one in common.
 
     For its own band and the one below, a set is cut into one part more than similar sets of these bands can have differences, so one part is
-    the same in both.  If that may be an empty part, the set has so few filled parts that its lowest hashes are keys as well: similar sets share one of them.
+    the same in both.  If that can only be one of ``empty`` empty parts, fewer than ``empty`` others have two differences or more.  So of
+    ``empty`` well-filled parts one has a single difference, and keys of these parts without each of their shingles are enough.
+    A set with too few such parts has its lowest hashes as keys: similar sets share one.  Single shingles are a last resort, since common ones connect unlike sets.
     """
     if not len(shingles):
         return np.empty(0, np.int64)
     firsts = size_bands(len(shingles), percent)
     band = int(np.searchsorted(firsts, len(shingles), side="right")) - 1
-    found = []
+    mixed, found = (shingles ^ (shingles >> np.uint64(29))) * MIX, []
     for at in range(max(0, band - 1), band + 1):
         most = (firsts[at + 1] + firsts[at + 2] - 2) * (100 - percent) // (100 + percent)
         part = (shingles >> np.uint64(32)) * np.uint64(most + 1) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         label = np.full(1, at + 1, np.uint64) * MIX
-        found.append((np.add.reduceat((shingles ^ (shingles >> np.uint64(29))) * MIX, first) ^ part[first]) * MIX ^ label)
-        if len(first) <= most:
-            found.append(~shingles[: most + 1] * MIX ^ label)
+        sums = np.add.reduceat(mixed, first)
+        found.append((sums ^ part[first]) * MIX ^ label)
+        if empty := most + 1 - len(first):
+            sizes = np.diff(first, append=len(shingles))
+            filled = (sizes >= WELL_FILLED) & (part[first] < 8 + most // 16)
+            inside = np.repeat(filled, sizes)
+            found.append(((np.repeat(sums, sizes) - mixed)[inside] ^ part[inside]) * MIX ^ label)
+            if filled.sum() < empty:
+                found.append(~shingles[: most + 1] * MIX ^ label)
     return np.concatenate(found).view(np.int64)
 
 

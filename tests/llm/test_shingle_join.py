@@ -84,6 +84,15 @@ def test_similar_sets_share_a_key(percent):
         assert set(shingle_join.part_keys(a, percent).tolist()) & set(shingle_join.part_keys(b, percent).tolist())
 
 
+def test_common_shingles_do_not_connect_long_sets():
+    """Long sets with a tenth of their shingles in common aren't similar, also those of which a part is empty."""
+    draw = np.random.default_rng(1)
+    common = draw.integers(0, 1 << 63, 1000).astype(np.uint64) * np.uint64(2)
+    sets = [np.unique(np.r_[common, draw.integers(0, 1 << 63, 9000).astype(np.uint64) * np.uint64(2)]) for _ in range(60)]
+    keys = [np.unique(shingle_join.part_keys(s, 90)) for s in sets]
+    assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
+
+
 def test_empty_table(spark):
     out = shingle_join.near_copies(spark.createDataFrame([], SCHEMA))
     assert out.columns == ["doc_id", "n_shingles", "component_id"] and out.count() == 0
