@@ -66,3 +66,19 @@ def test_results_are_marked_complete_and_never_overwritten(spark, tmp_path):
     assert spark.read.json(f"{out}/_COMPLETE").count() == 1
     with pytest.raises(AnalysisException):
         MG.write_results({"plants": rows}, out)
+
+
+def test_appended_rows_are_computed_once(spark):
+    """Sorting samples its input first; rows read from files must not be parsed again for it."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    incoming = spark.range(100, numPartitions=4).mapInArrow(counted, "id long")
+    existing = spark.createDataFrame([(7,)], "seq long")
+    got = MG.append_rows(existing, incoming, ["id"]).orderBy("seq").collect()
+    assert [r.id for r in got] == list(range(100)) and got[0].seq == 8
+    assert computed.value == 100
