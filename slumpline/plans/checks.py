tenant_readiness: decide each tenant's mixes once, not twice

Symptom: tenant_readiness shuffled over six times as many bytes as its tables hold.
Evidence: over 2 million lines it wrote 257 MB and read 268 MB of shuffle data. Most came from the check of recipe lines; besides, all mixes were grouped and joined twice, once to count them and once to count the accepted ones.
Fix: one aggregate per tenant counts both. The check of recipe lines already shuffles less since validate_recipe_lines changed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1412 -> 1109 s, shuffle 2.83 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 5962 -> 4290 s, shuffle 25.49 -> 19.68 GB, spill 2.44 -> 1.69 GB, read 4.34 -> 4.30 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1275 -> 995 s, shuffle 2.52 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.74 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 271 -> 273 MB.

@@ -70,8 +70,7 @@ def tenant_readiness(spark: SparkSession, base_dir: str) -> DataFrame:
         count_by_tenant(mat_findings, "material_findings"),
         count_by_tenant(line_findings, "line_findings"),
         count_by_tenant(missing, "missing_pairs", ~F.col("in_staging")),
-        count_by_tenant(decisions, "mixes"),
-        count_by_tenant(decisions, "accepted_mixes", F.col("accepted")),
+        decisions.groupBy("tenant").agg(F.count("*").alias("mixes"), F.count_if("accepted").alias("accepted_mixes")),
     ]
     out = tenants
     for p in parts:
